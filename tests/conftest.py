@@ -27,7 +27,7 @@ def spark():
     session = build_session(
         "local[8]",
         app_name="hashlake-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false", "spark.driver.memory": "8g"},
+        **{"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getConf().get("spark.checkpoint.dir") is None:
