@@ -61,3 +61,26 @@ def write_split(
         warehouse.read(layer, clean_table).select(*clean_columns),
         warehouse.read(layer, rejected_table).select(*rejected_columns),
     )
+
+
+def insert_new(
+    warehouse: Warehouse,
+    batch: DataFrame,
+    layer: str,
+    table: str,
+    keys: Sequence[str],
+    null_safe: bool = False,
+    dedupe_batch: bool = False,
+) -> DataFrame:
+    """Append the rows of ``batch`` whose key is not stored yet.
+
+    The first write wins: stored rows are never updated or deleted.  With
+    ``dedupe_batch`` one row per key of the batch is kept as well, so the
+    table holds each key once; otherwise repeats inside the batch all go in.
+    Creates the namespace and table when absent.  The append is one job
+    commit, so a rerun or a resumed run after a failure adds nothing twice.
+    """
+    new = batch.dropDuplicates(list(keys)) if dedupe_batch else batch
+    if warehouse.exists(layer, table):
+        new = anti_join(new, warehouse.read(layer, table), keys, null_safe)
+    return warehouse.append(new, layer, table)
