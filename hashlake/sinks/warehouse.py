@@ -47,6 +47,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{table}")
 
     def read(self, layer: str, table: str) -> DataFrame:
+        """The stored rows.  The file listing is refreshed first, because a
+        write made through another session (a streaming micro-batch runs in
+        its own) does not invalidate this session's cached listing."""
+        self.refresh(layer, table)
         return self.spark.table(self.name(layer, table))
 
     # writes ----------------------------------------------------------------
