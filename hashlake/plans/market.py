@@ -137,25 +137,30 @@ def minute_gaps(spark: SparkSession, data_dir: str, min_missing: int = 60) -> Da
     """Outages: consecutive bar minutes of a feed at least ``min_missing``
     minutes apart.
 
-    Consecutive pairs are found inside each (feed, day), whose distinct
-    minutes number at most 1,440, and across day borders from a one-row-per-day
-    summary, so no feed is ever ordered as one group.
+    Each (feed, day) is reduced to its sorted distinct minutes, at most 1,440
+    values whatever the number of rows (duplicates are dropped map-side), and
+    gaps inside the day are read off that array.  Gaps across midnight come
+    from a one-row-per-day summary ordered per feed, so no feed is ever
+    ordered row by row in one task.
     """
     timed = with_bar_time(_bars(spark, data_dir)).where(F.col("t").isNotNull())
-    minutes = (
-        timed.select("market", F.floor(F.col("t") / 60).alias("m")).distinct()
-        .withColumn("day", F.floor(F.col("m") / 1440))
+    m = F.floor(F.col("t") / 60)
+    per_day = timed.groupBy("market", F.floor(m / 1440).alias("day")).agg(
+        F.array_sort(F.collect_set(m)).alias("ms")
     )
-    within = minutes.withColumn(
-        "a", F.lag("m").over(Window.partitionBy("market", "day").orderBy("m"))
-    ).select("market", "a", F.col("m").alias("b"))
-    per_day = minutes.groupBy("market", "day").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
-    across = per_day.withColumn(
-        "a", F.lag("last_m").over(Window.partitionBy("market").orderBy("day"))
-    ).select("market", "a", F.col("first_m").alias("b"))
-    pairs = within.unionByName(across).where(F.col("a").isNotNull())
+    steps = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("ms") - 1, F.lit(1))),
+        lambda i: F.struct(F.element_at("ms", i).alias("a"), F.element_at("ms", i + 1).alias("b")),
+    )
+    within = per_day.where(F.size("ms") > 1).select("market", F.inline(steps))
+    edges = per_day.select("market", "day", F.element_at("ms", 1).alias("first_m"), F.element_at("ms", -1).alias("last_m"))
+    across = edges.select(
+        "market",
+        F.lag("last_m").over(Window.partitionBy("market").orderBy("day")).alias("a"),
+        F.col("first_m").alias("b"),
+    ).where(F.col("a").isNotNull())
     missing = F.col("b") - F.col("a") - 1
-    return pairs.where(missing >= min_missing).select(
+    return within.unionByName(across).where(missing >= min_missing).select(
         "market",
         instant_of_epoch((F.col("a") + 1) * 60).alias("gap_start"),
         instant_of_epoch(F.col("b") * 60).alias("gap_end"),
