@@ -9,6 +9,8 @@ they stand, :func:`daily_refresh` the tables its loads maintain.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from hashlake.constants import (
     INTERMEDIATE_BTC,
     MAIN_FEED,
     MART_BTC,
+    SOURCE_BTC,
+    SOURCE_OTHER,
+    SOURCE_STATEMENTS,
     STAGING_BTC,
     STAGING_OTHER,
     STAGING_STATEMENTS,
@@ -50,6 +55,20 @@ class ModelSources:
     fx: DataFrame  # the ten FX columns and created_at
 
 
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent jobs from parallel driver threads, so their small
+    stages share the cluster instead of queueing; the first failure is
+    raised once every job has stopped."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _ensure_namespaces(warehouse: Warehouse, *layers: str) -> None:
+    for layer in layers:
+        warehouse.ensure_namespace(layer)
+
+
 def refresh(warehouse: Warehouse, sources: ModelSources) -> DataFrame:
     """Publish the staging views, rebuild the four model tables in full and
     return the stored mart.  Rerunning it gives the same tables."""
@@ -69,13 +88,22 @@ def refresh(warehouse: Warehouse, sources: ModelSources) -> DataFrame:
                     "stg_balance_sheet_annual")
     wh.publish_view(schemas.conform(sources.fx, schemas.FX_RATES_STORED), STAGING_OTHER, "stg_fx_rates")
 
-    price = wh.replace(int_btcusd_daily_from(stg_price, ts_col="Timestamp_unix"), INTERMEDIATE_BTC, "int_btcusd_daily")
-    hashrate = wh.replace(
-        int_hashrate_daily_from(stg_hr.withColumnRenamed("Timestamp_unix", "timestamp")),
-        INTERMEDIATE_BTC, "int_hashrate_daily",
+    # The three daily tables are independent; the mart waits for all of them.
+    _ensure_namespaces(wh, INTERMEDIATE_BTC, MART_BTC)
+    built = run_concurrently(
+        {
+            "price": lambda: wh.replace(
+                int_btcusd_daily_from(stg_price, ts_col="Timestamp_unix"), INTERMEDIATE_BTC, "int_btcusd_daily"
+            ),
+            "hashrate": lambda: wh.replace(
+                int_hashrate_daily_from(stg_hr.withColumnRenamed("Timestamp_unix", "timestamp")),
+                INTERMEDIATE_BTC, "int_hashrate_daily",
+            ),
+            "reward": lambda: wh.replace(int_block_reward_from(stg_reward), INTERMEDIATE_BTC, "int_block_reward"),
+        }
     )
-    reward = wh.replace(int_block_reward_from(stg_reward), INTERMEDIATE_BTC, "int_block_reward")
-    return wh.replace(network_metrics_from(price, hashrate, reward), MART_BTC, "network_metrics")
+    mart = network_metrics_from(built["price"], built["hashrate"], built["reward"])
+    return wh.replace(mart, MART_BTC, "network_metrics")
 
 
 def refresh_models(
@@ -85,13 +113,23 @@ def refresh_models(
     (repeats included), the loaded hashrate samples, the reward calendar and
     the loaded statements and FX rates."""
     wh = warehouse or Warehouse.for_run(spark, "refresh")
+    _ensure_namespaces(wh, SOURCE_BTC, SOURCE_STATEMENTS, SOURCE_OTHER)
+    loaded = run_concurrently(
+        {
+            "hashrate": lambda: loads.load_hashrate(spark, data_dir, wh),
+            "reward": lambda: loads.load_block_reward(spark, wh, as_of),
+            "income": lambda: loads.load_income_statements(spark, data_dir, wh),
+            "balance": lambda: loads.load_balance_sheets(spark, data_dir, wh),
+            "fx": lambda: loads.load_fx_rates(spark, data_dir, wh),
+        }
+    )
     sources = ModelSources(
         prices=tables.minute_bars(spark, data_dir),
-        hashrate=loads.load_hashrate(spark, data_dir, wh),
-        block_reward=loads.load_block_reward(spark, wh, as_of),
-        income=loads.load_income_statements(spark, data_dir, wh),
-        balance=loads.load_balance_sheets(spark, data_dir, wh),
-        fx=loads.load_fx_rates(spark, data_dir, wh),
+        hashrate=loaded["hashrate"],
+        block_reward=loaded["reward"],
+        income=loaded["income"],
+        balance=loaded["balance"],
+        fx=loaded["fx"],
     )
     return refresh(wh, sources)
 
@@ -106,14 +144,24 @@ def daily_refresh(
     that the reward source gains one more copy of the calendar.
     """
     wh = warehouse or Warehouse.for_run(spark, "daily")
-    prices = loads.load_minute_prices(spark, data_dir, wh)
-    hashrate = loads.load_hashrate(spark, data_dir, wh)
-    reward = loads.load_block_reward(spark, wh, as_of)
-    loads.land_api_snapshots(spark, data_dir, wh)
-    income = loads.load_income_statements(spark, data_dir, wh)
-    balance = loads.load_balance_sheets(spark, data_dir, wh)
-    fx_rates = loads.load_fx_rates(spark, data_dir, wh)
-    return refresh(wh, ModelSources(prices, hashrate, reward, income, balance, fx_rates))
+    _ensure_namespaces(wh, SOURCE_BTC, SOURCE_STATEMENTS, SOURCE_OTHER)
+    # The loads read disjoint sources and write disjoint tables, so they run
+    # side by side; the refresh starts only after every load has succeeded.
+    loaded = run_concurrently(
+        {
+            "prices": lambda: loads.load_minute_prices(spark, data_dir, wh),
+            "hashrate": lambda: loads.load_hashrate(spark, data_dir, wh),
+            "reward": lambda: loads.load_block_reward(spark, wh, as_of),
+            "landing": lambda: loads.land_api_snapshots(spark, data_dir, wh),
+            "income": lambda: loads.load_income_statements(spark, data_dir, wh),
+            "balance": lambda: loads.load_balance_sheets(spark, data_dir, wh),
+            "fx": lambda: loads.load_fx_rates(spark, data_dir, wh),
+        }
+    )
+    sources = ModelSources(
+        loaded["prices"], loaded["hashrate"], loaded["reward"], loaded["income"], loaded["balance"], loaded["fx"]
+    )
+    return refresh(wh, sources)
 
 
 # --- monthly backfill -------------------------------------------------------
