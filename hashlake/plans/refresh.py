@@ -198,13 +198,7 @@ def backfill_monthly_bars(
         .withColumn("month", month_start("date"))
         .select("date", "open", "high", "low", "close", "volume", "month")
     )
-    name = wh.name(INTERMEDIATE_BTC, DAILY_BARS_BY_MONTH)
-    if wh.exists(INTERMEDIATE_BTC, DAILY_BARS_BY_MONTH):
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        daily.write.insertInto(name, overwrite=True)
-    else:
-        wh.replace(daily, INTERMEDIATE_BTC, DAILY_BARS_BY_MONTH, partition_by=["month"])
-    stored = wh.read(INTERMEDIATE_BTC, DAILY_BARS_BY_MONTH)
+    stored = wh.overwrite_partitions(daily, INTERMEDIATE_BTC, DAILY_BARS_BY_MONTH, ["month"])
     return stored.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).select(
         "date", "month", "open", "high", "low", "close", "volume"
     )

@@ -49,7 +49,10 @@ def write_split(
     root = warehouse.path(f"{layer}.db", f"{clean_table}__split")
     staged = annotated.withColumn("outcome", F.when(rejected, F.lit("rejected")).otherwise(F.lit("clean")))
     cols = list(dict.fromkeys([*clean_columns, *rejected_columns]))
-    staged.select(*cols, "outcome").write.mode("overwrite").partitionBy("outcome").parquet(root)
+    # Static overwrite: a rerun without rejected rows must not keep old ones.
+    staged.select(*cols, "outcome").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "outcome"
+    ).parquet(root)
     spark = warehouse.spark
     schema = staged.select(*cols).schema
     for table, outcome, keep in ((clean_table, "clean", clean_columns), (rejected_table, "rejected", rejected_columns)):

@@ -77,6 +77,31 @@ class Warehouse:
             df.write.mode("append").format("parquet").saveAsTable(self.name(layer, table))
         return self.read(layer, table)
 
+    def location(self, layer: str, table: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+    def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]) -> DataFrame:
+        """Replace only the partitions of a partitioned table that ``df`` has
+        rows for; every other partition keeps its files.  Creates the table
+        when absent.
+
+        Rows are clustered by the partition columns first, so each partition
+        is written as one file rather than one file per task; meant for
+        tables whose partitions are bounded (a month of daily rows).
+        """
+        df = df.repartition(*partition_by)
+        if not self.exists(layer, table):
+            return self.replace(df, layer, table, partition_by)
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.location(layer, table))
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name(layer, table)}")
+        return self.read(layer, table)
+
     def publish_view(self, df: DataFrame, layer: str, view: str) -> DataFrame:
         """Publish a staging model as a temporary view named ``<layer>__<view>``."""
         name = f"{self.namespace(layer)}__{view}"
