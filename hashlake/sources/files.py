@@ -11,7 +11,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """CSV with one header row.  Without a schema the types are inferred;
     with one, the header must name the declared columns, and a malformed
     line fails the read."""
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("timeZone", "UTC")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).csv(path)
@@ -22,6 +22,8 @@ def read_ndjson_snapshot(
 ) -> DataFrame:
     """All keys' landed records of one endpoint and fetch date, under the
     declared schema.  A missing snapshot folder or a malformed line fails the
-    read; unknown members are ignored and missing ones read as NULL."""
+    read; unknown members are ignored and missing ones read as NULL.  Text
+    timestamps are read as UTC whatever the session time zone."""
     path = f"{root.rstrip('/')}/endpoint={endpoint}/fetch_date={fetch_date.isoformat()}"
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    # Timestamps in the records (acceptedDate) are UTC wall-clock text.
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("timeZone", "UTC").json(path)

@@ -66,3 +66,19 @@ def test_csv_header_must_match_declared_names(spark, tmp_path):
     write_csv(df, str(tmp_path / "wrong"))
     with pytest.raises(Exception):
         read_csv(spark, str(tmp_path / "wrong"), schemas.HASHRATE).collect()
+
+
+def test_snapshot_timestamps_read_as_utc_in_any_session_zone(spark, tmp_path):
+    # A made-up landed record read while the session zone is not UTC.
+    folder = tmp_path / "endpoint=income-statement" / "fetch_date=2024-01-02" / "key=MARA"
+    folder.mkdir(parents=True)
+    (folder / "part-0.txt").write_text('{"symbol":"MARA","date":"2023-12-31","acceptedDate":"2024-01-01 00:30:00"}\n')
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = read_ndjson_snapshot(
+            spark, str(tmp_path), "income-statement", dt.date(2024, 1, 2), schemas.INCOME_STATEMENT
+        ).select(F.unix_timestamp("acceptedDate").alias("epoch")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row["epoch"] == int(dt.datetime(2024, 1, 1, 0, 30, tzinfo=dt.timezone.utc).timestamp())
