@@ -177,13 +177,13 @@ def stg_btcusd_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def int_btcusd_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the daily price table from the main feed and return it."""
     wh = warehouse or Warehouse.for_run(spark, "price")
-    return wh.replace(price_daily(spark, data_dir), INTERMEDIATE_BTC, "int_btcusd_daily")
+    return wh.replace(price_daily(spark, data_dir), INTERMEDIATE_BTC, "int_btcusd_daily", sort_within=["date"])
 
 
 def int_hashrate_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the daily hashrate table from the hashrate payloads and return it."""
     wh = warehouse or Warehouse.for_run(spark, "hashrate")
-    return wh.replace(hashrate_daily(spark, data_dir), INTERMEDIATE_BTC, "int_hashrate_daily")
+    return wh.replace(hashrate_daily(spark, data_dir), INTERMEDIATE_BTC, "int_hashrate_daily", sort_within=["date"])
 
 
 def network_metrics(
@@ -191,7 +191,7 @@ def network_metrics(
 ) -> DataFrame:
     """Flagship: rebuild the daily hashprice mart in full and return it."""
     wh = warehouse or Warehouse.for_run(spark, "mart")
-    return wh.replace(network_metrics_frame(spark, data_dir, as_of), MART_BTC, "network_metrics")
+    return wh.replace(network_metrics_frame(spark, data_dir, as_of), MART_BTC, "network_metrics", sort_within=["date"])
 
 
 # --- reference SQL (DuckDB) over the raw tables ----------------------------

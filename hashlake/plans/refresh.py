@@ -93,17 +93,20 @@ def refresh(warehouse: Warehouse, sources: ModelSources) -> DataFrame:
     built = run_concurrently(
         {
             "price": lambda: wh.replace(
-                int_btcusd_daily_from(stg_price, ts_col="Timestamp_unix"), INTERMEDIATE_BTC, "int_btcusd_daily"
+                int_btcusd_daily_from(stg_price, ts_col="Timestamp_unix"), INTERMEDIATE_BTC, "int_btcusd_daily",
+                sort_within=["date"],
             ),
             "hashrate": lambda: wh.replace(
                 int_hashrate_daily_from(stg_hr.withColumnRenamed("Timestamp_unix", "timestamp")),
-                INTERMEDIATE_BTC, "int_hashrate_daily",
+                INTERMEDIATE_BTC, "int_hashrate_daily", sort_within=["date"],
+            ),
+            "reward": lambda: wh.replace(
+                int_block_reward_from(stg_reward), INTERMEDIATE_BTC, "int_block_reward", sort_within=["date"]
             ),
-            "reward": lambda: wh.replace(int_block_reward_from(stg_reward), INTERMEDIATE_BTC, "int_block_reward"),
         }
     )
     mart = network_metrics_from(built["price"], built["hashrate"], built["reward"])
-    return wh.replace(mart, MART_BTC, "network_metrics")
+    return wh.replace(mart, MART_BTC, "network_metrics", sort_within=["date"])
 
 
 def refresh_models(

@@ -54,9 +54,23 @@ class Warehouse:
         return self.spark.table(self.name(layer, table))
 
     # writes ----------------------------------------------------------------
-    def replace(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Rebuild a table in full from ``df`` and return the stored rows."""
+    def replace(
+        self,
+        df: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: Sequence[str] = (),
+        sort_within: Sequence[str] = (),
+    ) -> DataFrame:
+        """Rebuild a table in full from ``df`` and return the stored rows.
+
+        ``sort_within`` orders rows inside each output file (no shuffle), so
+        Parquet min/max statistics let later range filters on those columns
+        skip row groups.
+        """
         self.ensure_namespace(layer)
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

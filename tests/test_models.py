@@ -118,3 +118,29 @@ def test_reward_calendar_size_and_halvings(spark):
 def test_samples_keep_large_values(spark, sf_dir):
     s = models.hashrate_samples(tables.api_responses(spark, sf_dir))
     assert s.where(F.col("avgHashrate") > 1e21).count() > 0
+
+
+def test_crossed_statement_input_fails(spark, sf_dir):
+    # A balance sheet passed where an income statement is expected must not load as NULLs.
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from hashlake import schemas
+
+    balance = tables.balance_sheet_files(spark, sf_dir)
+    with pytest.raises(AnalysisException):
+        schemas.conform(balance, schemas.INCOME_STATEMENT).schema
+
+
+def test_row_order_and_partitioning_change_nothing(spark, sf_dir, tmp_path):
+    bars = tables.minute_bars(spark, sf_dir)
+    shuffled_dir = str(tmp_path)
+    bars.orderBy(F.rand(11)).repartition(13).write.parquet(f"{shuffled_dir}/minute_bars.parquet")
+    import shutil
+
+    shutil.copy(f"{sf_dir}/api_responses.parquet", f"{shuffled_dir}/api_responses.parquet")
+    a = sorted(map(tuple, models.network_metrics_frame(spark, sf_dir).collect()), key=str)
+    b = sorted(map(tuple, models.network_metrics_frame(spark, shuffled_dir).collect()), key=str)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert all((u == v) or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(abs(u), abs(v))) for u, v in zip(x, y))
