@@ -74,6 +74,7 @@ def insert_new(
     keys: Sequence[str],
     null_safe: bool = False,
     dedupe_batch: bool = False,
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Append the rows of ``batch`` whose key is not stored yet.
 
@@ -82,8 +83,25 @@ def insert_new(
     table holds each key once; otherwise repeats inside the batch all go in.
     Creates the namespace and table when absent.  The append is one job
     commit, so a rerun or a resumed run after a failure adds nothing twice.
+
+    ``partition_col`` (a column of ``batch`` that is a function of the key)
+    partitions the stored table, and the key check then reads only the
+    stored partitions the batch touches: a semi join on the partition
+    column that dynamic partition pruning turns into a partition filter.
     """
     new = batch.dropDuplicates(list(keys)) if dedupe_batch else batch
     if warehouse.exists(layer, table):
-        new = anti_join(new, warehouse.read(layer, table), keys, null_safe)
+        existing = warehouse.read(layer, table)
+        if partition_col:
+            # An equality semi join (not a null-safe one) is what dynamic
+            # partition pruning recognises; the NULL partition is added by a
+            # static partition filter.
+            touched = new.select(partition_col).distinct()
+            existing = existing.join(touched, partition_col, "left_semi").unionByName(
+                existing.where(F.col(partition_col).isNull())
+            )
+        new = anti_join(new, existing, keys, null_safe)
+        return warehouse.append(new, layer, table)
+    if partition_col:
+        return warehouse.replace(new, layer, table, partition_by=[partition_col])
     return warehouse.append(new, layer, table)
