@@ -64,7 +64,7 @@ def int_btcusd_daily_from(main_bars: DataFrame, ts_col: str = "Timestamp") -> Da
 # --- hashrate ---------------------------------------------------------------
 def hashrate_samples(responses: DataFrame) -> DataFrame:
     """One row per element of the ``hashrates`` array of every usable hashrate
-    response: response_id, fetched_at, idx, timestamp, avgHashrate.
+    response: response_id, fetch_date, fetched_at, idx, timestamp, avgHashrate.
 
     Usable means status 200 and a body that is a JSON object whose
     ``hashrates`` member is an array; other responses give no rows.  Nothing
@@ -73,14 +73,15 @@ def hashrate_samples(responses: DataFrame) -> DataFrame:
     """
     usable = responses.where(
         (F.col("endpoint") == F.lit(HASHRATE_ENDPOINT)) & (F.col("status") == 200)
-    ).select("response_id", "fetched_at", hashrate_array(parsed_body("body")).alias("samples"))
+    ).select("response_id", "fetch_date", "fetched_at", hashrate_array(parsed_body("body")).alias("samples"))
     # The outer form keeps the optimizer from adding a non-empty-array filter
     # below the projection, which would parse every body a second time.
     exploded = usable.select(
-        "response_id", "fetched_at", F.posexplode_outer("samples").alias("idx", "e")
+        "response_id", "fetch_date", "fetched_at", F.posexplode_outer("samples").alias("idx", "e")
     ).where(F.col("idx").isNotNull())
     return exploded.select(
         "response_id",
+        "fetch_date",
         "fetched_at",
         "idx",
         variant_field("e", "timestamp", "bigint").alias("timestamp"),
