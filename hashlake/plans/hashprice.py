@@ -79,7 +79,7 @@ def halving_hashprice_change(
     return summary.select("halving_date", "before", "after", change.alias("change_pct"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- DuckDB SQL stating the results, used by the tests --------------------
 _MART = "WITH " + NETWORK_METRICS_MART_SQL.strip() + ",\nm AS (SELECT * FROM network_metrics WHERE date IS NOT NULL)"
 
 HASHPRICE_MONTHLY_SQL = _MART + """

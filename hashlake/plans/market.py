@@ -227,7 +227,7 @@ def approx_distinct_feeds_per_day(spark: SparkSession, data_dir: str, rsd: float
     return timed.groupBy("date").agg(F.approx_count_distinct("market", rsd).alias("feeds"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- DuckDB SQL stating the results, used by the tests --------------------
 _TIMED_SQL = """timed AS (
     SELECT *, CAST(round("Timestamp") AS BIGINT) AS t,
            (DATE '1970-01-01' + CAST(floor(CAST(round("Timestamp") AS BIGINT) / 86400.0) AS INTEGER)) AS date

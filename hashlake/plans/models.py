@@ -195,7 +195,7 @@ def network_metrics(
     return wh.replace(network_metrics_frame(spark, data_dir, as_of), MART_BTC, "network_metrics", sort_within=["date"])
 
 
-# --- reference SQL (DuckDB) over the raw tables ----------------------------
+# --- DuckDB SQL stating the results, used by the tests --------------------
 # Shared CTEs: the rounded bar time, the hashrate samples and the calendar reward.
 BAR_TIME_SQL = "CAST(round(\"Timestamp\") AS BIGINT)"
 UTC_DATE_SQL = "(DATE '1970-01-01' + CAST(floor({t} / 86400.0) AS INTEGER))"

@@ -2,7 +2,7 @@
 
 Bodies are parsed once per job into VARIANT values; the checks and the
 array splits are expressions over that value, so they run inside the scan
-without Python.  A response's verdict is the first failing check:
+without Python.  A response's outcome is the first failing check:
 ``status`` (not 200), ``body`` (NULL or not valid JSON, truncated text
 included) or ``shape`` (a hashrate body that is not an object with a
 ``hashrates`` array, or another endpoint's body that is not a top-level
@@ -50,7 +50,7 @@ def usable_records(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def response_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Verdict for every response; rejected ones (with body and reason) are
+    """Outcome for every response; rejected ones (with body and reason) are
     written to a quarantine table and the rest to a checked-responses table,
     in one pass over the bodies."""
     wh = warehouse or Warehouse.for_run(spark, "checks")
@@ -123,7 +123,7 @@ def fx_missing_pairs(spark: SparkSession, data_dir: str, pairs: Sequence[str] =
     return expected.join(usable, ["fetch_date", "symbol"], "left_anti")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- DuckDB SQL stating the results, used by the tests --------------------
 REASON_SQL = """CASE WHEN status IS DISTINCT FROM 200 THEN 'status'
      WHEN body IS NULL OR NOT json_valid(body) THEN 'body'
      WHEN endpoint = 'hashrate' AND NOT (json_type(body) = 'OBJECT'

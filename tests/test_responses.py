@@ -54,7 +54,7 @@ def test_quarantine_holds_rejected_with_body(spark, sf_dir):
 
 
 def test_checks_on_made_up_bodies(spark, tmp_path):
-    # Made-up responses covering each verdict.
+    # Made-up responses covering each outcome.
     rows = [
         (1, "hashrate", "all", 500, '{"hashrates":[]}', "status"),
         (2, "hashrate", "all", 200, None, "body"),
