@@ -10,14 +10,20 @@ in a column or an error text.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# The fetch runs in Python workers; shipping this module's functions by value
+# lets them run where hashlake itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_SCHEMA = (
     "endpoint STRING, key STRING, fetch_date DATE, fetched_at TIMESTAMP, status INT, body STRING"
 )
