@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row, replacing the previous copy at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header row at a new ``path``; an existing path is an error,
+    so nothing already there is ever removed.  Loads give each run its own
+    folder and read back the one they wrote."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def land_ndjson(records: DataFrame, root: str, partition_cols: Sequence[str], record_col: str = "record") -> None:

@@ -61,6 +61,13 @@ def test_csv_round_trip_keeps_large_values(spark, tmp_path):
     assert inferred.columns == ["timestamp", "avgHashrate"]
 
 
+def test_csv_never_overwrites_an_existing_path(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2.0)], schemas.HASHRATE)
+    write_csv(df, str(tmp_path / "once"))
+    with pytest.raises(Exception):
+        write_csv(df, str(tmp_path / "once"))
+
+
 def test_csv_header_must_match_declared_names(spark, tmp_path):
     df = spark.createDataFrame([(1, 2.0)], "ts bigint, value double")
     write_csv(df, str(tmp_path / "wrong"))
