@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashlake.session import checkpoint_root
+
 
 def row_numbers(
     df: DataFrame, groups: Sequence[str], order_key: Column, out_col: str, descending: bool = False
@@ -33,6 +35,7 @@ def row_numbers(
     arbitrary but fixed order; NULL keys sort last."""
     g = list(groups)
     key = order_key if not descending else -order_key
+    checkpoint_root(df.sparkSession)  # checkpoint() below needs the shared folder
     tagged = (
         df.withColumn("_k", key)
         .withColumn("_pid", F.spark_partition_id())
