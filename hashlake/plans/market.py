@@ -75,21 +75,23 @@ def hashprice_by_market(spark: SparkSession, data_dir: str, as_of: _dt.date = DE
 # --- data quality -----------------------------------------------------------
 def minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day: rows, distinct minutes, repeated stamps, missing
-    minutes of the 1,440 and rows with any NULL bar value."""
+    minutes of the 1,440 and rows with any NULL bar value.
+
+    One aggregation per (feed, day): the distinct seconds and minutes are
+    collected as sets, which a UTC day bounds at 86,400 and 1,440 values
+    however many copies of a bar arrive, and copies collapse map-side.
+    """
     timed = with_bar_time(_bars(spark, data_dir)).where(F.col("t").isNotNull())
     any_null = F.col("Open").isNull() | F.col("High").isNull() | F.col("Low").isNull()
     any_null = any_null | F.col("Close").isNull() | F.col("Volume").isNull()
-    # Two-level aggregation: first per (feed, day, second), then per (feed, day).
-    per_second = timed.groupBy("market", "date", "t").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("n_incomplete")
+    minutes = F.size(F.collect_set(F.floor(F.col("t") / 60))).cast("long")
+    return timed.groupBy("market", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        minutes.alias("minutes"),
+        (F.count(F.lit(1)) - F.size(F.collect_set("t"))).alias("repeated"),
+        (F.lit(1440) - minutes).alias("missing"),
+        F.count_if(any_null).alias("incomplete"),
     )
-    return per_second.groupBy("market", "date").agg(
-        F.sum("n").alias("rows"),
-        F.count_distinct(F.floor(F.col("t") / 60)).alias("minutes"),
-        (F.sum("n") - F.count(F.lit(1))).alias("repeated"),
-        (F.lit(1440) - F.count_distinct(F.floor(F.col("t") / 60))).alias("missing"),
-        F.sum("n_incomplete").alias("incomplete"),
-    ).select("market", "date", "rows", "minutes", "repeated", "missing", "incomplete")
 
 
 def bar_rejection_reason() -> F.Column:
