@@ -101,7 +101,9 @@ def insert_new(
                 existing.where(F.col(partition_col).isNull())
             )
         new = anti_join(new, existing, keys, null_safe)
-        return warehouse.append(new, layer, table)
     if partition_col:
-        return warehouse.replace(new, layer, table, partition_by=[partition_col])
+        # One file per partition and load instead of one per task and partition.
+        new = new.repartition(partition_col)
+        if not warehouse.exists(layer, table):
+            return warehouse.replace(new, layer, table, partition_by=[partition_col])
     return warehouse.append(new, layer, table)
