@@ -29,7 +29,7 @@ from hashlake.constants import (
     STAGING_OTHER,
     STAGING_STATEMENTS,
 )
-from hashlake.functions.time import month_start
+from hashlake.functions.time import epoch_to_long, month_start
 from hashlake.operators.bars import main_feed
 from hashlake.plans import loads
 from hashlake.plans.models import (
@@ -75,7 +75,7 @@ def refresh(warehouse: Warehouse, sources: ModelSources) -> DataFrame:
     wh = warehouse
     stg_price = wh.publish_view(
         main_feed(sources.prices).select(
-            F.round("Timestamp").try_cast("long").alias("Timestamp_unix"), "Open", "High", "Low", "Close", "Volume"
+            epoch_to_long("Timestamp").alias("Timestamp_unix"), "Open", "High", "Low", "Close", "Volume"
         ),
         STAGING_BTC, "stg_btcusd",
     )
