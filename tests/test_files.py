@@ -89,3 +89,17 @@ def test_snapshot_timestamps_read_as_utc_in_any_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row["epoch"] == int(dt.datetime(2024, 1, 1, 0, 30, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_dated_layout_reads_every_key_of_one_day(spark, tmp_path):
+    # Made-up FX files in the <prefix>/<yyyy-MM-dd>/<key>.ndjson layout.
+    day = tmp_path / "fx_rates" / "2024-01-02"
+    day.mkdir(parents=True)
+    (day / "USDCAD.ndjson").write_text('{"symbol":"USDCAD","date":"2024-01-01","close":1.33}\n')
+    (day / "EURUSD.ndjson").write_text('{"symbol":"EURUSD","date":"2024-01-01","close":1.1,"extra":7}\n')
+    df = read_ndjson_snapshot(spark, str(tmp_path), "historical-price-eod", dt.date(2024, 1, 2), schemas.FX_RATES,
+                              layout="dated")
+    assert sorted((r["symbol"], r["close"]) for r in df.collect()) == [("EURUSD", 1.1), ("USDCAD", 1.33)]
+    with pytest.raises(Exception):
+        read_ndjson_snapshot(spark, str(tmp_path), "historical-price-eod", dt.date(2024, 1, 3), schemas.FX_RATES,
+                             layout="dated").collect()
