@@ -62,8 +62,13 @@ def test_mart_has_one_row_per_price_day(spark, sf_dir):
 
 
 def test_flagship_plan_has_no_window_or_python(spark, sf_dir):
-    plan = models.network_metrics_frame(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    df = models.network_metrics_frame(spark, sf_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "Python" not in plan and "BatchEvalPython" not in plan
+    # Both daily sides are small here, so Spark broadcasts them by measured size (no hints).
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert "partial_min_by" in plan
 
 
 def _golden_frames(spark):
