@@ -67,7 +67,8 @@ def test_flagship_plan_has_no_window_or_python(spark, sf_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "Python" not in plan and "BatchEvalPython" not in plan
     # Both daily sides are small here, so Spark broadcasts them by measured size (no hints).
-    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
     assert "partial_min_by" in plan
 
 
