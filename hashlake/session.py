@@ -17,12 +17,32 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "hashlake", **conf: str) -> SparkSession:
-    """A session with hashlake's recommended settings (for scripts and tests)."""
+# Settings for a large cluster reading tens of terabytes.  Input splits and
+# shuffle partitions target ~256 MB so a task's data fits in executor memory
+# with room to spill; the initial shuffle partition count is deliberately
+# high and adaptive execution coalesces it to the measured data size.  The
+# RocksDB state store keeps streaming aggregation state (one row per feed and
+# day) off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(
+    master: str | None = None, app_name: str = "hashlake", cluster: bool = False, **conf: str
+) -> SparkSession:
+    """A session with hashlake's recommended settings; ``cluster=True`` adds
+    the large-cluster sizing above.  Explicit ``conf`` entries win."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    for k, v in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
