@@ -92,6 +92,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or count its rows."""
     parser = argparse.ArgumentParser(prog="hashlake", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the raw <table>.parquet files")

@@ -40,6 +40,7 @@ def epoch_of_date(date_col: Column | str) -> Column:
 
 
 def month_start(date_col: Column | str) -> Column:
+    """First day of the date's calendar month."""
     return F.trunc(_c(date_col), "month")
 
 

@@ -18,6 +18,7 @@ STATEMENT_KEYS = ("symbol", "date")
 
 
 def any_null(keys: Sequence[str]) -> Column:
+    """True when any key column is NULL."""
     out = F.col(keys[0]).isNull()
     for k in keys[1:]:
         out = out | F.col(k).isNull()

@@ -48,6 +48,7 @@ def stg_btcusd(minute_bars: DataFrame) -> DataFrame:
 
 
 def stg_hashrate(hashrate_src: DataFrame) -> DataFrame:
+    """Staging view of the hashrate source: the epoch renamed, values as stored."""
     return hashrate_src.select(F.col("timestamp").alias("Timestamp_unix"), "avgHashrate")
 
 
@@ -156,10 +157,12 @@ def network_metrics_with_calendar(price_daily: DataFrame, hashrate_daily: DataFr
 
 # --- jobs -------------------------------------------------------------------
 def price_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily main-feed bars (NULL-date row included) over the raw minute bars."""
     return int_btcusd_daily_from(main_feed(tables.minute_bars(spark, data_dir)))
 
 
 def hashrate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean hashrate over the raw API responses."""
     return int_hashrate_daily_from(hashrate_samples(tables.api_responses(spark, data_dir)))
 
 

@@ -83,6 +83,7 @@ def fields(ddl: str) -> list[tuple[str, str]]:
 
 
 def names(ddl: str) -> list[str]:
+    """Column names of a flat DDL string, in order."""
     return [n for n, _ in fields(ddl)]
 
 

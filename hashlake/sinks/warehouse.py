@@ -17,6 +17,8 @@ from hashlake.session import new_run_folder
 
 
 class Warehouse:
+    """Layer namespaces and their tables under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
