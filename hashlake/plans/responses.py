@@ -49,6 +49,21 @@ def usable_records(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     return checked.select(*keep, F.posexplode_outer("records").alias("idx", "e")).where(F.col("idx").isNotNull())
 
 
+def require_usable(responses: DataFrame) -> DataFrame:
+    """The responses, failing the job on the first one that is not usable.
+
+    For loads that must stop rather than quarantine.  The check sits in a
+    filter (``raise_error`` inside the predicate), so it runs for every row
+    even when no later step reads the checked columns.
+    """
+    checked = checked_responses(responses)
+    failure = F.raise_error(
+        F.format_string("unusable response %s: %s", F.col("response_id").cast("string"), F.col("reason"))
+    )
+    guarded = checked.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
+    return guarded.drop("records", "reason")
+
+
 def response_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Outcome for every response; rejected ones (with body and reason) are
     written to a quarantine table and the rest to a checked-responses table,

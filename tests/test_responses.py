@@ -72,3 +72,16 @@ def test_checks_on_made_up_bodies(spark, tmp_path):
     )
     got = {r["response_id"]: r["reason"] for r in responses.checked_responses(df).collect()}
     assert got == {i: reason for i, *_, reason in rows}
+
+
+def test_guard_passes_usable_and_fails_on_the_first_bad_response(spark):
+    # Made-up responses: two usable, then one with a failed status.
+    ddl = ("response_id bigint, endpoint string, key string, fetch_date date, fetched_at timestamp, "
+           "status int, body string")
+    good = [(1, "income-statement", "MARA", None, None, 200, "[]"),
+            (2, "hashrate", "all", None, None, 200, '{"hashrates":[]}')]
+    ok = responses.require_usable(spark.createDataFrame(good, ddl))
+    assert ok.count() == 2 and "reason" not in ok.columns
+    bad = spark.createDataFrame(good + [(3, "income-statement", "RIOT", None, None, 500, None)], ddl)
+    with pytest.raises(Exception, match="unusable response 3"):
+        responses.require_usable(bad).select("response_id").collect()
