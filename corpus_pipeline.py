@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from hashlake.llm.common import store, table
 from hashlake.llm.decontamination import find_leaks
 from hashlake.llm.packing import pack_table
-from hashlake.llm.quality import quality_of
+from hashlake.llm.quality import quality_neighbours, score_quality
 from hashlake.llm.shingle_join import near_documents
-from hashlake.llm.toxicity import toxicity_of
-
+from hashlake.llm.toxicity import score_toxicity, toxicity_lexicon
 
 
 def drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -25,12 +23,14 @@ def drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the labelled documents most like them vote for."""
-    return drop(docs, quality_of(docs, table(spark, folder, "labels")).where("predicted = 0"))
+    neighbours = quality_neighbours(docs, table(spark, folder, "labels"))
+    return score_quality(docs, neighbours, "_score").where("_score >= 0.7").drop("_score")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without significant toxic passages."""
-    return drop(docs, toxicity_of(docs, table(spark, folder, "labels")).where("predicted = 1"))
+    lexicon = toxicity_lexicon(docs, table(spark, folder, "labels"))
+    return score_toxicity(docs, lexicon, "_score", "_found").where("_score < 0.5").drop("_score", "_found")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -84,26 +84,37 @@ def fit_neighbours(texts: list[str], labels: list[int], terms: int = 2000, axes:
     return Neighbours(plain.terms, weights, kept, vectors, np.array(labels, float))
 
 
-def quality_of(docs: DataFrame, labels: DataFrame, train_rows: int = 3000) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document.
+def quality_neighbours(docs: DataFrame, labels: DataFrame, train_rows: int = 3000) -> Neighbours:
+    """At most ``train_rows`` labelled documents that vote; a quarter of all documents is held out."""
+    sample = training_sample(docs, labels, "quality", fold("doc_id", 4) == 2, train_rows).collect()
+    return fit_neighbours([r.text for r in sample], [r.label for r in sample])
 
-    At most ``train_rows`` labelled documents vote; they are what is sent to every executor.  A quarter of all
-    documents is held out.  Null and empty texts have no neighbours and get the share of label 1 among the examples.
+
+def score_quality(docs: DataFrame, neighbours: Neighbours, score: str = "score") -> DataFrame:
+    """``docs`` plus ``score`` (0 to 1).  The neighbours, a bounded number, are sent to every executor.
+
+    Null and empty texts have no neighbours and get the share of label 1 among the examples.  A column that has the
+    name of the new one is replaced.
     """
-    held_out = fold("doc_id", 4) == 2
-    sample = training_sample(docs, labels, "quality", held_out, train_rows).collect()
-    voters = docs.sparkSession.sparkContext.broadcast(fit_neighbours([r.text for r in sample], [r.label for r in sample]))
-    source = docs.select("doc_id", "text")
+    docs = docs.drop(score)
+    names = docs.columns
+    voters = docs.sparkSession.sparkContext.broadcast(neighbours)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                scores = voters.value.score([x or "" for x in batch.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.clip(scores, 0, 1))], names=["doc_id", "score"])
+                scores = voters.value.score([x or "" for x in batch.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.clip(scores, 0, 1))], names=[*names, score])
+
+    return docs.mapInArrow(vote, docs.withColumn(score, F.lit(0.0)).schema)
+
 
-    scored = source.mapInArrow(score, source.drop("text").withColumn("score", F.lit(0.0)).schema)
-    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document."""
+    scored = score_quality(docs.select("doc_id", "text"), quality_neighbours(docs, labels))
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,35 +138,38 @@ def toxic_score(expected: list[float]) -> float:
     return 1.0 - chance
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+def toxicity_lexicon(docs: DataFrame, labels: DataFrame, train_rows: int = 10_000) -> Lexicon:
+    """The lexicon of at most ``train_rows`` labelled documents; a fifth of all documents is held out."""
+    return fit_lexicon(training_sample(docs, labels, "toxic", fold("doc_id", 5) == 0, train_rows))
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, score: str = "score", found: str = "passages") -> DataFrame:
     """``docs`` plus ``score`` (0 to 1) and ``passages``: first and last word of every significant toxic passage.
 
-    Null and empty texts have no passage and score 0.  Whole texts are read, however long.
+    Null and empty texts have no passage and score 0.  Whole texts are read, however long.  Columns that have the
+    names of the new ones are replaced.
     """
-    none = F.array().cast("array<struct<expected: double, first: bigint, last: bigint>>")
+    docs = docs.drop(score, found)
     names = docs.columns
-    schema = docs.withColumns({"score": F.lit(0.0), "passages": none}).schema
+    none = F.array().cast("array<struct<expected: double, first: bigint, last: bigint>>")
+    schema = docs.withColumns({score: F.lit(0.0), found: none}).schema
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("expected", pa.float64()), ("first", pa.int64()), ("last", pa.int64())]))
         for batch in batches:
             each = [passages(x or "", lexicon)[1] for x in batch.column("text").to_pylist()]
             scores = pa.array([toxic_score([p[0] for p in x]) for x in each], pa.float64())
             spans = pa.array([[dict(zip(("expected", "first", "last"), p)) for p in x] for x in each], kind)
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), scores, spans], names=[*names, "score", "passages"])
-
-    return docs.mapInArrow(score, schema)
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores, spans], names=[*names, score, found])
 
+    return docs.mapInArrow(search, schema)
 
-def toxicity_of(docs: DataFrame, labels: DataFrame, train_rows: int = 10_000) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``passages`` of every document.
 
-    The lexicon comes from at most ``train_rows`` labelled documents; a fifth of all documents is held out.
-    """
-    held_out = fold("doc_id", 5) == 0
-    lexicon = fit_lexicon(training_sample(docs, labels, "toxic", held_out, train_rows))
-    scored = score_toxicity(docs.select("doc_id", "text"), lexicon)
-    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``passages`` of every document."""
+    scored = score_toxicity(docs.select("doc_id", "text"), toxicity_lexicon(docs, labels))
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
