@@ -19,7 +19,6 @@ HALVING_SCHEDULE: tuple[tuple[_dt.date, float], ...] = (
     (_dt.date(2028, 5, 1), 1.5625),
 )
 GENESIS_DATE = HALVING_SCHEDULE[0][0]
-INITIAL_REWARD = HALVING_SCHEDULE[0][1]
 HALVING_DATES = tuple(d for d, _ in HALVING_SCHEDULE[1:])
 
 # Last day of the generated reward calendar used by the marts.
@@ -30,7 +29,6 @@ BLOCKS_PER_DAY = 144
 HASHES_PER_PETAHASH = 1e15
 
 # Listed miners whose annual statements are loaded.
-TICKERS = ("IREN", "CLSK", "BITF", "CORZ", "CIFR", "MARA", "BTDR", "BTBT", "RIOT", "WULF", "HUT")
 
 # Configured FX pairs (quote per unit of base).
 FX_PAIRS = ("USDCAD", "EURUSD", "GBPUSD", "USDJPY", "AUDUSD", "USDCHF", "NZDUSD", "USDCNY", "USDMXN", "USDINR")

@@ -7,7 +7,7 @@ Bodies are parsed once into Spark's VARIANT type with ``try_parse_json``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashlake.constants import HASHRATE_ENDPOINT
@@ -21,9 +21,22 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def accept_repeated_members(responses: DataFrame) -> DataFrame:
+    """``responses``, in a session that takes an object with a repeated member as
+    valid JSON, which it is; the last one counts."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
+
+
 def parsed_body(body: Column | str = "body") -> Column:
-    """The body as VARIANT, NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(_c(body))
+    """The body as VARIANT, NULL when it is NULL or not one valid JSON value.
+
+    The parser stops after the first value, so the body is read as the only
+    element of an array: text after it, or a second value, then shows.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit("]")))
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def hashrate_array(parsed: Column | str) -> Column:

@@ -70,7 +70,7 @@ def row_numbers(
     po = pid_offsets.alias("po")
     rows = rows.alias("r").join(po, [F.col(f"r.`{c}`").eqNullSafe(F.col(f"po.`{c}`")) for c in [*keys, "_pid"]], "left")
     rows = rows.select("r.*", "po._before_pid")
-    number = (F.col("_before_key") + F.col("_before_pid") + F.col("_local")).cast("int")
+    number = (F.col("_before_key") + F.col("_before_pid") + F.col("_local")).cast("long")
     return rows.withColumn(out_col, number).drop("_k", "_pid", "_uid", "_local", "_before_key", "_before_pid")
 
 

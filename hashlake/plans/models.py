@@ -28,7 +28,7 @@ from hashlake.constants import (
     MART_BTC,
 )
 from hashlake.functions.finance import calendar_reward, hashprice, reward_on
-from hashlake.functions.payloads import hashrate_array, parsed_body, variant_field
+from hashlake.functions.payloads import accept_repeated_members, hashrate_array, parsed_body, variant_field
 from hashlake.functions.time import epoch_to_long, utc_date
 from hashlake.operators.bars import daily_bars, main_feed
 from hashlake.sinks.warehouse import Warehouse
@@ -72,7 +72,7 @@ def hashrate_samples(responses: DataFrame) -> DataFrame:
     is deduplicated.  ``avgHashrate`` stays a double (values near 1e21 do not
     fit a bigint).
     """
-    usable = responses.where(
+    usable = accept_repeated_members(responses).where(
         (F.col("endpoint") == F.lit(HASHRATE_ENDPOINT)) & (F.col("status") == 200)
     ).select("response_id", "fetch_date", "fetched_at", hashrate_array(parsed_body("body")).alias("samples"))
     # The outer form keeps the optimizer from adding a non-empty-array filter
@@ -143,18 +143,6 @@ def network_metrics_from(price_daily: DataFrame, hashrate_daily: DataFrame, rewa
     )
 
 
-def network_metrics_with_calendar(price_daily: DataFrame, hashrate_daily: DataFrame, as_of: _dt.date) -> DataFrame:
-    """The mart with the calendar reward computed in place (no reward table)."""
-    return (
-        price_daily.join(hashrate_daily, "date", "left")
-        .withColumn("block_reward", calendar_reward("date", as_of))
-        .select(
-            "date", "open", "high", "low", "close", "volume", "block_reward", "avg_hashrate",
-            hashprice("close", "block_reward", "avg_hashrate").alias("hashprice_usd_per_ph_day"),
-        )
-    )
-
-
 # --- jobs -------------------------------------------------------------------
 def price_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily main-feed bars (NULL-date row included) over the raw minute bars."""

@@ -69,6 +69,34 @@ def _ensure_namespaces(warehouse: Warehouse, *layers: str) -> None:
         warehouse.ensure_namespace(layer)
 
 
+def publish_staging_views(warehouse: Warehouse, prices: str) -> list[tuple[str, str]]:
+    """Publish the six staging views over the stored source tables, so that any
+    later session can query them; ``prices`` is the stored table of minute bars.
+
+    Returns the layer and name of each view.  They read the tables, so later
+    loads show without publishing again.
+    """
+    source = warehouse.name
+    quoted = lambda ddl: ", ".join(f"`{n}`" for n in schemas.names(ddl))
+    views = {
+        (STAGING_BTC, "stg_btcusd"): f"SELECT try_cast(round(Timestamp) AS BIGINT) AS Timestamp_unix, Open, High, Low, "
+        f"Close, Volume FROM {source(SOURCE_BTC, prices)} WHERE market = '{MAIN_FEED}'",
+        (STAGING_BTC, "stg_hashrate"): f"SELECT timestamp AS Timestamp_unix, avgHashrate "
+        f"FROM {source(SOURCE_BTC, loads.HASHRATE_SRC)}",
+        (STAGING_BTC, "stg_block_reward"): f"SELECT DISTINCT date, block_reward "
+        f"FROM {source(SOURCE_BTC, loads.BLOCK_REWARD_SRC)}",
+        (STAGING_STATEMENTS, "stg_income_statement_annual"): f"SELECT {quoted(schemas.INCOME_STATEMENT)} "
+        f"FROM {source(SOURCE_STATEMENTS, loads.INCOME_SRC)}",
+        (STAGING_STATEMENTS, "stg_balance_sheet_annual"): f"SELECT {quoted(schemas.BALANCE_SHEET)} "
+        f"FROM {source(SOURCE_STATEMENTS, loads.BALANCE_SRC)}",
+        (STAGING_OTHER, "stg_fx_rates"): f"SELECT {quoted(schemas.FX_RATES_STORED)} "
+        f"FROM {source(SOURCE_OTHER, loads.FX_SRC)}",
+    }
+    for (layer, view), query in views.items():
+        warehouse.publish_stored_view(query, layer, view)
+    return [*views]
+
+
 def refresh(warehouse: Warehouse, sources: ModelSources) -> DataFrame:
     """Publish the staging views, rebuild the four model tables in full and
     return the stored mart.  Rerunning it gives the same tables."""
@@ -161,6 +189,7 @@ def daily_refresh(
             "fx": lambda: loads.load_fx_rates(spark, data_dir, wh),
         }
     )
+    publish_staging_views(wh, loads.MINUTE_PRICES)
     sources = ModelSources(
         loaded["prices"], loaded["hashrate"], loaded["reward"], loaded["income"], loaded["balance"], loaded["fx"]
     )
@@ -201,8 +230,15 @@ def backfill_monthly_bars(
         .withColumn("month", month_start("date"))
         .select("date", "open", "high", "low", "close", "volume", "month")
     )
+    daily = daily.persist()  # daily rows of the range
+    in_range = (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))
     stored = wh.overwrite_partitions(daily, INTERMEDIATE_BTC, DAILY_BARS_BY_MONTH, ["month"])
-    return stored.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).select(
+    # A month that no longer has bars gets no new rows, so its old ones go by themselves.
+    emptied = stored.where(in_range).select("month").distinct().join(daily.select("month"), "month", "left_anti")
+    wh.drop_partitions(INTERMEDIATE_BTC, DAILY_BARS_BY_MONTH, "month", [r.month for r in emptied.collect()])
+    daily.unpersist()
+    stored = wh.read(INTERMEDIATE_BTC, DAILY_BARS_BY_MONTH)
+    return stored.where(in_range).select(
         "date", "month", "open", "high", "low", "close", "volume"
     )
 

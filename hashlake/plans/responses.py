@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hashlake.constants import FX_ENDPOINT, FX_PAIRS, HASHRATE_ENDPOINT, SNAPSHOT_PREFIXES, SOURCE_OTHER
 from hashlake.functions.payloads import (
+    accept_repeated_members,
     expected_array,
     parsed_body,
     rejection_reason,
@@ -35,7 +36,7 @@ RESPONSE_COLUMNS = ("response_id", "endpoint", "key", "fetch_date", "fetched_at"
 def checked_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``records`` (the expected array, as ARRAY<VARIANT>, or
     NULL) and ``reason`` (NULL for a usable response)."""
-    return responses.withColumn("_parsed", parsed_body("body")).withColumn(
+    return accept_repeated_members(responses).withColumn("_parsed", parsed_body("body")).withColumn(
         "records", expected_array("endpoint", "_parsed")
     ).withColumn("reason", rejection_reason("status", "_parsed", "records")).drop("_parsed")
 

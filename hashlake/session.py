@@ -50,12 +50,17 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, the warehouse folder is used and registered
-    as the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    When the session names none, the folder given to ``setCheckpointDir`` is
+    used.  Without that either, a local session uses its warehouse folder, and
+    a cluster session fails: its machines would not see each other's files.
+    The folder is registered, so ``DataFrame.checkpoint`` works as well.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    root = root or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

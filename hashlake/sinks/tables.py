@@ -102,8 +102,8 @@ def insert_new(
             )
         new = anti_join(new, existing, keys, null_safe)
     if partition_col:
-        # One file per partition and load instead of one per task and partition.
-        new = new.repartition(partition_col)
+        # Few files per partition, and several tasks for one that holds most rows.
+        new = new.hint("rebalance", partition_col)
         if not warehouse.exists(layer, table):
             return warehouse.replace(new, layer, table, partition_by=[partition_col])
     return warehouse.append(new, layer, table)

@@ -79,6 +79,12 @@ class Warehouse:
         writer.saveAsTable(self.name(layer, table))
         return self.read(layer, table)
 
+    def replace_csv(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Rebuild a table whose files are CSV with a header row, for other programs to read."""
+        self.ensure_namespace(layer)
+        df.write.mode("overwrite").format("csv").option("header", True).saveAsTable(self.name(layer, table))
+        return self.read(layer, table)
+
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Append rows by name, creating the namespace and table if absent.
 
@@ -102,11 +108,10 @@ class Warehouse:
         rows for; every other partition keeps its files.  Creates the table
         when absent.
 
-        Rows are clustered by the partition columns first, so each partition
-        is written as one file rather than one file per task; meant for
-        tables whose partitions are bounded (a month of daily rows).
+        Rows are clustered by the partition columns first, so a partition gets
+        few files; adaptive execution splits one that holds most rows.
         """
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
         if not self.exists(layer, table):
             return self.replace(df, layer, table, partition_by)
         (
@@ -118,6 +123,23 @@ class Warehouse:
         self.spark.sql(f"MSCK REPAIR TABLE {self.name(layer, table)}")
         return self.read(layer, table)
 
+    def drop_partitions(self, layer: str, table: str, column: str, values: Sequence[object]) -> None:
+        """Drop whole partitions of a table that this warehouse stores."""
+        for value in values:
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} DROP IF EXISTS PARTITION ({column} = '{value}')")
+        self.refresh(layer, table)
+
+    def create_if_absent(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Create namespace and table from ``df``; an existing table stays as it is."""
+        if not self.exists(layer, table):
+            self.append(df, layer, table)
+        return self.read(layer, table)
+
+    def publish_stored_view(self, query: str, layer: str, view: str) -> None:
+        """Publish a query over stored tables as a view that outlives the session; replaces an earlier one."""
+        self.ensure_namespace(layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")
+
     def publish_view(self, df: DataFrame, layer: str, view: str) -> DataFrame:
         """Publish a staging model as a temporary view named ``<layer>__<view>``."""
         name = f"{self.namespace(layer)}__{view}"

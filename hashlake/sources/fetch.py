@@ -10,6 +10,7 @@ in a column or an error text.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import sys
 import urllib.error
 import urllib.parse
@@ -19,6 +20,7 @@ from collections.abc import Iterator, Mapping
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The fetch runs in Python workers; shipping this module's functions by value
 # lets them run where hashlake itself is not installed.
@@ -37,13 +39,13 @@ def _fetch_one(url: str, timeout: float) -> tuple[int | None, str | None]:
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", errors="replace") if err.fp is not None else None
         return int(err.code), body
-    except (urllib.error.URLError, FileNotFoundError, TimeoutError, OSError):
+    except (http.client.HTTPException, OSError, ValueError):
         return None, None
 
 
 def fetch_payloads(
     requests: DataFrame,
-    url_template: str,
+    url_template: str | None = None,
     partitions: int | None = None,
     timeout: float = 30.0,
     secret_params: Mapping[str, str] | None = None,
@@ -52,7 +54,8 @@ def fetch_payloads(
     fetched_at (UTC), status (NULL when nothing answered) and body.
 
     ``url_template`` is formatted with the row's ``endpoint``, ``key`` and
-    ``fetch_date`` (``yyyy-MM-dd``); ``file://`` URLs work too.
+    ``fetch_date`` (``yyyy-MM-dd``).  Without it, requests have a ``url`` column;
+    a request whose URL is NULL gets no answer.
     ``secret_params`` are appended as query parameters at call time only.
     """
     secrets = dict(secret_params or {})
@@ -60,15 +63,17 @@ def fetch_payloads(
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for endpoint, key, fetch_date in zip(pdf["endpoint"], pdf["key"], pdf["fetch_date"]):
-                url = url_template.format(endpoint=endpoint, key=key, fetch_date=str(fetch_date))
-                if secrets:
+            for endpoint, key, fetch_date, url in zip(pdf["endpoint"], pdf["key"], pdf["fetch_date"], pdf["url"]):
+                if url_template is not None:
+                    url = url_template.format(endpoint=endpoint, key=key, fetch_date=str(fetch_date))
+                if secrets and url:
                     url += ("&" if "?" in url else "?") + urllib.parse.urlencode(secrets)
-                status, body = _fetch_one(url, timeout)
+                status, body = _fetch_one(url, timeout) if url else (None, None)
                 rows.append((endpoint, key, fetch_date, _dt.datetime.now(_dt.timezone.utc), status, body))
             yield pd.DataFrame(rows, columns=["endpoint", "key", "fetch_date", "fetched_at", "status", "body"])
 
-    spread = requests.select("endpoint", "key", "fetch_date")
+    url = F.lit(None).cast("string") if url_template is not None else F.col("url")
+    spread = requests.select("endpoint", "key", "fetch_date", url.alias("url"))
     if partitions:
         spread = spread.repartition(partitions, "endpoint", "key")
     return spread.mapInPandas(fetch, RESPONSE_SCHEMA)
