@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hashlake.llm.common import connected_components, store, table
 
 SMALL_LETTERS = bytes(b + 32 if 65 <= b < 91 else b for b in range(256))
-# Shingles are counted in so many buckets.  Rare ones may share a bucket; that shifts their order, not the result.
+# Words are counted in so many buckets.  Rare ones may share a bucket; that shifts the order of shingles, not the result.
 BUCKETS = 1 << 20
 SLICE = 1 << 14
 # Most shingles on either side of one task's join, and most cells of the table that it looks overlaps up in.
@@ -26,22 +26,30 @@ COMMON = 3
 SMALL_GROUP = 8
 
 
-def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """Sorted hashes of a text's distinct runs of ``size`` words; of all its words if it has fewer.
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of a text's words, which end at ASCII white space; only A to Z are lower-cased."""
+    words = (text or "").encode("utf-8", "surrogatepass").translate(SMALL_LETTERS).split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def shingle_set(text: str | None, size: int, levels: np.ndarray) -> np.ndarray:
+    """A text's distinct runs of ``size`` words (all its words if it has fewer) as sorted numbers.
 
-    Words end at ASCII white space, and only A to Z are lower-cased.
+    The order holds for all documents.  It starts with the runs whose rarest word is rarest: runs of nothing but
+    frequent words stand in many texts by chance and come last.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").translate(SMALL_LETTERS).split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    if len(words) < size:
-        return np.array([xxhash.xxh3_64_intdigest(b"\n".join(words))], np.uint64)
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    mixed = each[: len(each) - size + 1].copy()
+    words = word_hashes(text)
+    if not len(words):
+        return words
+    size = min(size, len(words))
+    runs = len(words) - size + 1
+    level = levels[words >> np.uint64(44)]
+    mixed, rarest = words[:runs], level[:runs]
     for k in range(1, size):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + each[k : len(each) - size + 1 + k]
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[k : runs + k]
+        rarest = np.minimum(rarest, level[k : runs + k])
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(mixed)
+    return np.unique(rarest.astype(np.uint64) << np.uint64(58) | mixed >> np.uint64(6))
 
 
 def digest(shingles: np.ndarray) -> int:
@@ -49,31 +57,18 @@ def digest(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def count_shingles(docs: DataFrame, key: str, size: int) -> DataFrame:
-    """A row for each document (``key``, ``n_shingles``, ``record``: the set's digest), and rows with ``slice`` and
-    ``counts``: in how many of a task's documents the shingles of each bucket stand."""
-    source = docs.select(key, "text")
-    empty = {"n_shingles": "long", "record": "long", "slice": "int", "counts": "binary"}
-    schema = source.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in empty.items()}).schema
+def count_words(docs: DataFrame) -> DataFrame:
+    """Rows with ``slice`` and ``counts``: how many of a task's words fall into each bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, kind = np.zeros(BUCKETS, np.uint32), None
+        seen = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
-            sizes, records, kind = [], [], batch.column(0).type
-            for text in batch.column(1).to_pylist():
-                found = shingle_set(text, size)
-                np.add.at(seen, found >> np.uint64(44), np.uint32(1))
-                sizes.append(len(found))
-                records.append(digest(found) if len(found) else None)
-            none = pa.nulls(len(sizes))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(records, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names=schema.names)
-        if kind is not None:
-            parts = range(0, BUCKETS, SLICE)
-            none = pa.nulls(len(parts))
-            counts = pa.array([seen[at : at + SLICE].tobytes() for at in parts], pa.binary())
-            yield pa.RecordBatch.from_arrays([none.cast(kind), none.cast(pa.int64()), none.cast(pa.int64()), pa.array([at // SLICE for at in parts], pa.int32()), counts], names=schema.names)
+            for text in batch.column(0).to_pylist():
+                np.add.at(seen, word_hashes(text) >> np.uint64(44), np.uint32(1))
+        parts = np.split(seen, BUCKETS // SLICE)
+        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(len(parts)), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
 
-    return source.mapInArrow(count, schema)
+    return docs.select("text").mapInArrow(count, "slice int, counts binary")
 
 
 def bucket_levels(counts: DataFrame) -> np.ndarray:
@@ -93,12 +88,6 @@ def bucket_levels(counts: DataFrame) -> np.ndarray:
     return levels
 
 
-def ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The set in the order that holds for all documents: rare shingles first."""
-    level = levels[shingles >> np.uint64(44)].astype(np.uint64)
-    return np.sort(level << np.uint64(58) | shingles >> np.uint64(6))
-
-
 def linked_sets(sets: list[np.ndarray], least: Fraction) -> np.ndarray:
     """For each set, the lowest place of a set that it reaches by links (Jaccard similarity of ``least`` or more).
 
@@ -168,11 +157,12 @@ def rare_ties(rare: DataFrame) -> DataFrame:
     chance; their pairs are counted, and tied if they share several.  A pair that shares enough shingles has either
     a widespread one among them or all of them counted.
     """
-    each = rare.select("record", F.explode("rare").alias("shingle"))
-    groups = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("record").alias("hub")).where("n > 1")
-    shared = store(each.join(groups, "shingle"), "shared-shingles")
+    # Dealt out once, for the groups and for the join with them.
+    each = rare.select("record", F.explode("rare").alias("shingle")).repartition("shingle")
+    groups = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("record").alias("hub"), F.max("record").alias("last"))
+    shared = store(each.join(groups.where("hub < last").drop("last"), "shingle"), "shared-shingles")
     many = shared.where((F.col("n") > SMALL_GROUP) & (F.col("record") != F.col("hub"))).select(F.col("record").alias("a"), F.col("hub").alias("b"))
-    few = shared.where(F.col("n") <= SMALL_GROUP).groupBy("shingle").agg(F.sort_array(F.collect_list("record")).alias("g"))
+    few = shared.where(F.col("n") <= SMALL_GROUP).groupBy("shingle").agg(F.sort_array(F.collect_set("record")).alias("g"))
     pairs = F.flatten(F.transform("g", lambda a, i: F.transform(F.slice("g", i + 2, SMALL_GROUP), lambda b: F.struct(a.alias("a"), b.alias("b")))))
     counted = few.select(F.explode(pairs).alias("p")).select("p.*").groupBy("a", "b").count().where(F.col("count") >= COMMON)
     return many.unionByName(counted.select("a", "b"))
@@ -181,7 +171,7 @@ def rare_ties(rare: DataFrame) -> DataFrame:
 def near_documents(docs: DataFrame, key: str = "doc_id", size: int = 3, least: float = 0.9) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` (smallest key reachable by links) for every document.
 
-    1. One pass digests each document's set and counts how widespread shingles are, in a fixed number of buckets.
+    1. One pass counts words, in a fixed number of buckets, which orders all shingles from rare to frequent.
     2. Of two sets that are similar enough, the rarest shingles of each (a share 1 - ``least``, and three more) have
        three in common.  Ties between such sets make families.  All links lie inside families, and most documents
        have none.
@@ -192,48 +182,53 @@ def near_documents(docs: DataFrame, key: str = "doc_id", size: int = 3, least: f
     null text.  Keys are whole numbers and distinct; an empty table gives an empty result.
     """
     spark, least = docs.sparkSession, Fraction(str(least))
-    counted = store(count_shingles(docs, key, size), "shingle-counts")
-    rows = counted.where("slice is null").select(key, "n_shingles", "record")
-    levels = spark.sparkContext.broadcast(bucket_levels(counted.where("slice is not null").select("slice", "counts")))
+    levels = spark.sparkContext.broadcast(bucket_levels(count_words(docs)))
     # Sets under this size have no partner but their copies.
     smallest = math.ceil(least / (1 - least))
-    source = docs.select("text")
+    source = docs.select(key, "text")
+    empty = {"n_shingles": "long", "record": "long", "rare": "array<long>"}
+    schema = source.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in empty.items()}).schema
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records, rare = [], []
-            for text in batch.column(0).to_pylist():
-                found = shingle_set(text, size)
-                if len(found) >= smallest:
-                    records.append(digest(found))
-                    rare.append(ordered(found, levels.value)[: len(found) - math.ceil(least * len(found)) + COMMON].astype(np.int64))
-            yield pa.RecordBatch.from_pydict({"record": pa.array(records, pa.int64()), "rare": pa.array(rare, pa.list_(pa.int64()))})
+            sizes, records, rare = [], [], []
+            for text in batch.column(1).to_pylist():
+                found = shingle_set(text, size, levels.value)
+                sizes.append(len(found))
+                records.append(digest(found) if len(found) else None)
+                first = len(found) - math.ceil(least * len(found)) + COMMON
+                rare.append(found[:first].astype(np.int64) if len(found) >= smallest else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(records, pa.int64()), pa.array(rare, pa.list_(pa.int64()))], names=schema.names)
 
-    rare = store(source.mapInArrow(rarest, "record long, rare array<long>").dropDuplicates(["record"]), "rare-shingles")
+    digested = store(source.mapInArrow(digests, schema), "shingle-digests")
+    rows, rare = digested.drop("rare"), digested.select("record", "rare")
     families = connected_components(rare_ties(rare), "families").withColumnsRenamed({"node": "record", "component": "family"})
 
-    members = rows.groupBy("record").agg(F.min(key).alias(key)).join(families, "record")
-    texts = docs.select(key, "text").join(members, key).select("record", "family", "text")
+    # Partners lie in the same band of sizes or in neighbouring ones.  Where sets meet follows from their sizes alone.
     ratio = math.log(1 / float(least)) * 1.001
-
-    def by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [ordered(shingle_set(x, size), levels.value) for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("record"), batch.column("family"), pa.array([len(s) for s in sets], pa.int64()), pa.array([int(math.log(len(s)) / ratio) for s in sets], pa.int32()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["record", "family", "n", "band", "shingles"],
-            )
-
-    sets = store(texts.mapInArrow(by_size, "record long, family long, n long, band int, shingles binary"), "family-sets")
-    # Partners lie in the same band of sizes or in neighbouring ones.
-    cells = sets.withColumn("cell", F.explode(F.array("band", F.col("band") + 1)))
+    members = rows.groupBy("record").agg(F.min(key).alias(key), F.first("n_shingles").alias("n")).join(families, "record")
+    members = members.withColumn("band", F.floor(F.log("n") / ratio))
+    cells = store(members.withColumn("cell", F.explode(F.array("band", F.col("band") + 1))), "family-cells")
     sizes = cells.groupBy("family", "cell").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count(F.lit(1)).alias("sets"), F.max("band").alias("top"))
     # A cell without sets of its own band only repeats the one before.
     cells = cells.join(sizes.where("sets > 1 and top = cell"), ["family", "cell"])
-    own = F.pmod(F.xxhash64("record"), "blocks")
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    cells = cells.withColumn("own", own).withColumn("other", F.explode(every))
-    cells = cells.select("family", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "record", "shingles")
+    cells = cells.withColumn("own", F.pmod(F.xxhash64("record"), "blocks"))
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    task = F.struct("family", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    tasks = cells.groupBy(key, "record").agg(F.collect_list(task).alias("tasks"))
+    texts = docs.select(key, "text").join(tasks, key).select("record", "text", "tasks")
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                tasks = batch.column("tasks")
+                row = np.repeat(np.arange(len(batch)), np.diff(tasks.offsets.to_numpy()))
+                sets = [shingle_set(x, size, levels.value).tobytes() for x in batch.column("text").to_pylist()]
+                columns = [batch.column("record"), pa.array(sets, pa.binary())]
+                yield pa.RecordBatch.from_arrays([*tasks.flatten().flatten(), *(c.take(pa.array(row)) for c in columns)], names=["family", "cell", "i", "j", "record", "shingles"])
+
+    cells = texts.mapInArrow(deal, "family long, cell long, i long, j long, record long, shingles binary")
 
     def search(block: pa.Table) -> pa.Table:
         records = block.column("record").to_numpy()
