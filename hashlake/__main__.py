@@ -104,6 +104,18 @@ JOBS = {
     "stg_income_statement_annual": steps.stg_income_statement_annual,
     "stg_balance_sheet_annual": steps.stg_balance_sheet_annual,
     "stg_fx_rates": steps.stg_fx_rates,
+    "export_hashprice_csv": stored.export_hashprice_csv,
+    "read_price_csv": stored.read_price_csv,
+    "land_fx_records": stored.land_fx_records,
+    "read_balance_files": stored.read_balance_files,
+    "responses_of_good_loads": stored.responses_of_good_loads,
+    "publish_views": stored.publish_views,
+    "add_fetched_statements": stored.add_fetched_statements,
+    "rebuild_final_rates": stored.rebuild_final_rates,
+    "append_price_history": stored.append_price_history,
+    "create_fx_table": stored.create_fx_table,
+    "stamp_load_time": stored.stamp_load_time,
+    "mark_open_close": stored.mark_open_close,
 }
 
 
