@@ -17,8 +17,9 @@ from hashlake.llm.toxicity import score_toxicity, toxicity_lexicon
 
 
 def drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ids to drop are few, and Spark sends them to the documents where they are small enough."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti")
+    """``docs`` without ``ids``.  Spark knows the size of the stored ids, so few of them go to the documents instead of
+    both sides being shuffled."""
+    return docs.join(store(ids.select("doc_id"), "dropped"), "doc_id", "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
