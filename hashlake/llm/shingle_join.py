@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from hashlake.llm.common import connected_components, store, table
 
 SMALL_LETTERS = bytes(b + 32 if 65 <= b < 91 else b for b in range(256))
-# Words are counted in so many buckets.  Rare ones may share a bucket; that shifts the order of shingles, not the result.
-BUCKETS = 1 << 20
-SLICE = 1 << 14
 # Most shingles on either side of one task's join, and most cells of the table that it looks overlaps up in.
 BLOCK_SHINGLES = 1_000_000
 TABLE_CELLS = 16_000_000
-# Rare shingles that partners have in common at least, and the largest group of sets that is tied pair by pair.
-COMMON = 3
-SMALL_GROUP = 8
+# Minima that make up a mark, and the chance that a pair right at the threshold shares no mark (more similar
+# pairs have a smaller one).
+MINIMA = 5
+MISSED = 1e-10
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -32,24 +30,17 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingle_set(text: str | None, size: int, levels: np.ndarray) -> np.ndarray:
-    """A text's distinct runs of ``size`` words (all its words if it has fewer) as sorted numbers.
-
-    The order holds for all documents.  It starts with the runs whose rarest word is rarest: runs of nothing but
-    frequent words stand in many texts by chance and come last.
-    """
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """A text's distinct runs of ``size`` words (all its words if it has fewer) as sorted numbers."""
     words = word_hashes(text)
     if not len(words):
         return words
     size = min(size, len(words))
     runs = len(words) - size + 1
-    level = levels[words >> np.uint64(44)]
-    mixed, rarest = words[:runs], level[:runs]
+    mixed = words[:runs]
     for k in range(1, size):
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[k : runs + k]
-        rarest = np.minimum(rarest, level[k : runs + k])
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(rarest.astype(np.uint64) << np.uint64(58) | mixed >> np.uint64(6))
+    return np.unique((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
 
 
 def digest(shingles: np.ndarray) -> int:
@@ -57,35 +48,27 @@ def digest(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Rows with ``slice`` and ``counts``: how many of a task's words fall into each bucket."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(BUCKETS, np.uint32)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(seen, word_hashes(text) >> np.uint64(44), np.uint32(1))
-        parts = np.split(seen, BUCKETS // SLICE)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(len(parts)), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
-
-    return docs.select("text").mapInArrow(count, "slice int, counts binary")
-
+class Marks:
+    """Numbers that similar sets have in common: hashes of ``MINIMA`` smallest members under as many random orders.
 
-def bucket_levels(counts: DataFrame) -> np.ndarray:
-    """Each bucket's total over all tasks as a power of two; always ``BUCKETS`` bytes."""
+    Minima agree with a chance equal to the similarity.  There are enough marks that a pair at ``least`` shares one
+    but for a chance of ``MISSED``.  Sets that only share a passage agree in next to none, however long they are.
+    """
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, data in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(data, np.uint32).astype(np.uint64)
-        for part, total in sums.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()), "levels": pa.array([np.log2(total + 1.0).astype(np.uint8).tobytes()], pa.binary())})
+    def __init__(self, least: float) -> None:
+        self.number = math.ceil(math.log(MISSED) / math.log(1 - least**MINIMA)) if least < 1 else 1
+        self.flips, factors = np.random.default_rng(11).integers(0, 1 << 32, (2, self.number * MINIMA), np.uint32)
+        self.factors = factors | np.uint32(1)
 
-    levels = np.zeros(BUCKETS, np.uint8)
-    for row in counts.repartition("slice").mapInArrow(add, "slice int, levels binary").toLocalIterator():
-        levels[row.slice * SLICE : (row.slice + 1) * SLICE] = np.frombuffer(row.levels, np.uint8)
-    return levels
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+        lowest = np.full(len(self.flips), np.iinfo(np.uint32).max, np.uint32)
+        for at in range(0, len(short), 256):
+            lowest = np.minimum(lowest, ((short[at : at + 256] ^ self.flips) * self.factors).min(0))
+        mark = np.arange(1, self.number + 1, dtype=np.uint64)
+        for minimum in lowest.reshape(self.number, MINIMA).T:
+            mark = (mark ^ (mark >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + minimum
+        return ((mark ^ (mark >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).astype(np.int64)
 
 
 def linked_sets(sets: list[np.ndarray], least: Fraction) -> np.ndarray:
@@ -98,11 +81,12 @@ def linked_sets(sets: list[np.ndarray], least: Fraction) -> np.ndarray:
     """
     sizes = np.array([len(s) for s in sets])
     labels = np.arange(len(sets))
-    values, place, times = np.unique(np.concatenate(sets)[::-1], return_inverse=True, return_counts=True)
-    shared = np.cumsum((times > 1)[::-1])[::-1] - 1  # shingles of one set alone add to no overlap
-    owner = np.repeat(np.arange(len(sets))[::-1], sizes[::-1])
-    kept = times[place] > 1
-    owner, column = owner[kept], shared[place[kept]]
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    columns = np.empty(len(times), np.int64)
+    columns[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    kept = times[place] > 1  # shingles of one set alone add to no overlap
+    owner, column = owner[kept], columns[place[kept]]
     width = int((times > 1).sum())
     order = np.lexsort((column, owner))
     owner, column = owner[order], column[order]
@@ -150,72 +134,61 @@ def linked_sets(sets: list[np.ndarray], least: Fraction) -> np.ndarray:
     return labels
 
 
-def rare_ties(rare: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all sets (``record``) with at least ``COMMON`` rare shingles in common.
-
-    Sets that share a shingle with many others are tied to the smallest of them.  Shingles of a few sets are often
-    chance; their pairs are counted, and tied if they share several.  A pair that shares enough shingles has either
-    a widespread one among them or all of them counted.
-    """
-    # Dealt out once, for the groups and for the join with them.
-    each = rare.select("record", F.explode("rare").alias("shingle")).repartition("shingle")
-    groups = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("record").alias("hub"), F.max("record").alias("last"))
-    shared = store(each.join(groups.where("hub < last").drop("last"), "shingle"), "shared-shingles")
-    many = shared.where((F.col("n") > SMALL_GROUP) & (F.col("record") != F.col("hub"))).select(F.col("record").alias("a"), F.col("hub").alias("b"))
-    few = shared.where(F.col("n") <= SMALL_GROUP).groupBy("shingle").agg(F.sort_array(F.collect_set("record")).alias("g"))
-    pairs = F.flatten(F.transform("g", lambda a, i: F.transform(F.slice("g", i + 2, SMALL_GROUP), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    counted = few.select(F.explode(pairs).alias("p")).select("p.*").groupBy("a", "b").count().where(F.col("count") >= COMMON)
-    return many.unionByName(counted.select("a", "b"))
+def mark_ties(sets: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` that tie each set (``record``) to the smallest one with the same mark, for all its marks."""
+    each = sets.select("record", F.explode("marks").alias("mark"))
+    hubs = each.groupBy("mark").agg(F.min("record").alias("hub"), F.max("record").alias("last")).where("hub < last")
+    return each.join(hubs, "mark").where("record != hub").select(F.col("record").alias("a"), F.col("hub").alias("b"))
 
 
 def near_documents(docs: DataFrame, key: str = "doc_id", size: int = 3, least: float = 0.9) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` (smallest key reachable by links) for every document.
 
-    1. One pass counts words, in a fixed number of buckets, which orders all shingles from rare to frequent.
-    2. Of two sets that are similar enough, the rarest shingles of each (a share 1 - ``least``, and three more) have
-       three in common.  Ties between such sets make families.  All links lie inside families, and most documents
-       have none.
-    3. Each family's sets meet by size in tries.  Large families are cut into blocks, and each pair of blocks is a
-       task.  A task returns one edge for each set, not all pairs.
+    1. Sets that share a mark are tied, and ties make families.  All links lie inside families (see ``Marks``), and
+       most documents have none.
+    2. Each family's sets meet in a trie.  Only large families are cut, by size and then into blocks, and each pair
+       of blocks is a task.  A task returns one edge for each set, not all pairs.
 
     Copies are joined once, as one set.  A document without words links with nothing, and neither does one with a
     null text.  Keys are whole numbers and distinct; an empty table gives an empty result.
     """
-    spark, least = docs.sparkSession, Fraction(str(least))
-    levels = spark.sparkContext.broadcast(bucket_levels(count_words(docs)))
+    least = Fraction(str(least))
+    marks = Marks(float(least))
     # Sets under this size have no partner but their copies.
-    smallest = math.ceil(least / (1 - least))
+    smallest = math.ceil(least / (1 - least)) if least < 1 else math.inf
     source = docs.select(key, "text")
-    empty = {"n_shingles": "long", "record": "long", "rare": "array<long>"}
+    empty = {"n_shingles": "long", "record": "long", "marks": "array<long>"}
     schema = source.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in empty.items()}).schema
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, records, rare = [], [], []
+            sizes, records, found = [], [], []
             for text in batch.column(1).to_pylist():
-                found = shingle_set(text, size, levels.value)
-                sizes.append(len(found))
-                records.append(digest(found) if len(found) else None)
-                first = len(found) - math.ceil(least * len(found)) + COMMON
-                rare.append(found[:first].astype(np.int64) if len(found) >= smallest else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(records, pa.int64()), pa.array(rare, pa.list_(pa.int64()))], names=schema.names)
+                shingles = shingle_set(text, size)
+                sizes.append(len(shingles))
+                records.append(digest(shingles) if len(shingles) else None)
+                found.append(marks.of(shingles) if len(shingles) >= smallest else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(records, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names=schema.names)
 
     digested = store(source.mapInArrow(digests, schema), "shingle-digests")
-    rows, rare = digested.drop("rare"), digested.select("record", "rare")
-    families = connected_components(rare_ties(rare), "families").withColumnsRenamed({"node": "record", "component": "family"})
+    rows = digested.drop("marks")
+    sets = digested.where("marks is not null").groupBy("record").agg(F.first("marks").alias("marks"))
+    families = connected_components(mark_ties(sets), "families").withColumnsRenamed({"node": "record", "component": "family"})
 
-    # Partners lie in the same band of sizes or in neighbouring ones.  Where sets meet follows from their sizes alone.
-    ratio = math.log(1 / float(least)) * 1.001
+    # In a large family, partners lie in the same band of sizes or in neighbouring ones.
+    ratio = math.log(1 / float(least)) * 1.001 if least < 1 else 1.0
     members = rows.groupBy("record").agg(F.min(key).alias(key), F.first("n_shingles").alias("n")).join(families, "record")
-    members = members.withColumn("band", F.floor(F.log("n") / ratio))
-    cells = store(members.withColumn("cell", F.explode(F.array("band", F.col("band") + 1))), "family-cells")
+    members = store(members.withColumn("band", F.floor(F.log("n") / ratio)), "family-members")
+    large = members.groupBy("family").agg(F.sum("n").alias("shingles")).where(F.col("shingles") > BLOCK_SHINGLES).select("family", F.lit(True).alias("large"))
+    cells = members.join(large, "family", "left")
+    cells = cells.withColumn("band", F.when(F.col("large"), F.col("band")).otherwise(0)).withColumn("cell", F.explode(F.when(F.col("large"), F.array("band", F.col("band") + 1)).otherwise(F.array("band"))))
     sizes = cells.groupBy("family", "cell").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count(F.lit(1)).alias("sets"), F.max("band").alias("top"))
     # A cell without sets of its own band only repeats the one before.
     cells = cells.join(sizes.where("sets > 1 and top = cell"), ["family", "cell"])
     cells = cells.withColumn("own", F.pmod(F.xxhash64("record"), "blocks"))
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     task = F.struct("family", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    tasks = cells.groupBy(key, "record").agg(F.collect_list(task).alias("tasks"))
+    tasks = store(cells.groupBy(key, "record").agg(F.collect_list(task).alias("tasks")), "family-tasks")
     texts = docs.select(key, "text").join(tasks, key).select("record", "text", "tasks")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +197,7 @@ def near_documents(docs: DataFrame, key: str = "doc_id", size: int = 3, least: f
                 batch = whole.slice(at, 500)
                 tasks = batch.column("tasks")
                 row = np.repeat(np.arange(len(batch)), np.diff(tasks.offsets.to_numpy()))
-                sets = [shingle_set(x, size, levels.value).tobytes() for x in batch.column("text").to_pylist()]
+                sets = [shingle_set(x, size).tobytes() for x in batch.column("text").to_pylist()]
                 columns = [batch.column("record"), pa.array(sets, pa.binary())]
                 yield pa.RecordBatch.from_arrays([*tasks.flatten().flatten(), *(c.take(pa.array(row)) for c in columns)], names=["family", "cell", "i", "j", "record", "shingles"])
 
