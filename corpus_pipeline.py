@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashlake.llm.common import store, table
+from hashlake.llm.common import store, table, without_keys
 from hashlake.llm.decontamination import find_leaks
 from hashlake.llm.packing import pack_table
 from hashlake.llm.quality import quality_neighbours, score_quality
@@ -17,9 +17,8 @@ from hashlake.llm.toxicity import score_toxicity, toxicity_lexicon
 
 
 def drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without ``ids``.  Spark knows the size of the stored ids, so few of them go to the documents instead of
-    both sides being shuffled."""
-    return docs.join(store(ids.select("doc_id"), "dropped"), "doc_id", "left_anti")
+    """``docs`` without ``ids``, which are stored first because they are read twice."""
+    return without_keys(docs, store(ids.select("doc_id").distinct(), "dropped"), "doc_id").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

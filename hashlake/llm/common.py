@@ -23,6 +23,29 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Places in the bitmap of keys that every executor gets: at most 2 MB, whatever the number of keys.
+KEY_PLACES = 1 << 24
+
+
+def mark_keys(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` plus ``name``: false where ``key`` is surely not among ``keys``, true where it may be.
+
+    Rows with long texts are marked where they lie, so that only those that may have a partner need a shuffle.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(KEY_PLACES))
+    part, bit = F.shiftright(place, 15), place.bitwiseAND(32767)
+    bitmap = keys.select(part.alias("_part"), bit.alias("_bit")).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    found = F.coalesce(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("_part", part).join(F.broadcast(bitmap), "_part", "left").withColumn(name, found).drop("_part", "_bitmap")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not among ``keys``, without a shuffle of all rows; rows with a null key stay."""
+    marked = mark_keys(rows, keys, key, "_may_go")
+    return marked.where("not _may_go").unionByName(marked.where("_may_go").join(keys.select(key), key, "left_anti")).drop("_may_go")
+
+
 def with_positions(df: DataFrame, order: list[Column], name: str, label: str) -> DataFrame:
     """``df`` plus ``name``: 0, 1, 2, ... over all rows in the given order.
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashlake.llm.common import connected_components, store, table
+from hashlake.llm.common import connected_components, mark_keys, store, table
 
 SMALL_LETTERS = bytes(b + 32 if 65 <= b < 91 else b for b in range(256))
 # Most shingles on either side of one task's join, and most cells of the table that it looks overlaps up in.
@@ -189,7 +189,8 @@ def near_documents(docs: DataFrame, key: str = "doc_id", size: int = 3, least: f
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     task = F.struct("family", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     tasks = store(cells.groupBy(key, "record").agg(F.collect_list(task).alias("tasks")), "family-tasks")
-    texts = docs.select(key, "text").join(tasks, key).select("record", "text", "tasks")
+    near = mark_keys(docs.select(key, "text"), tasks, key, "near").where("near")
+    texts = near.join(tasks, key).select("record", "text", "tasks")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -13,13 +13,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hashlake.llm.common import mark_keys, without_keys
 from hashlake.llm.decontamination import find_leaks
 from hashlake.llm.licenses import scan_licenses
 from hashlake.llm.packing import SequencePlan, WordIds, pack_table
 from hashlake.llm.pseudo_likelihood import score_documents
 from hashlake.llm.quality import quality_of
 from hashlake.llm.sharding import interleave_shards
-from hashlake.llm.shingle_join import linked_sets, near_documents
+from hashlake.llm.shingle_join import Marks, linked_sets, near_documents
 from hashlake.llm.tool_calls import link_tool_calls
 from hashlake.llm.toxicity import segments, toxicity_of
 from hashlake.llm.vectors import near_duplicates
@@ -168,3 +169,25 @@ def test_calls_are_linked_in_order(spark):
     assert [(c["id"], c["result"]) for c in json.loads(got[0].json)["calls"]] == [("a", "two"), ("b", "one")]
     assert got[0].faults == ["a: id has another type", "a: z is unknown"] and got[3].faults == ["result without an open call"]
     assert sorted(got) == [0, 3]
+
+
+def test_rows_without_keys(spark):
+    rows = spark.createDataFrame([(i, f"text {i}") for i in range(-50, 3000)] + [(None, "no key"), (7, "again")], "doc_id long, text string")
+    keys = spark.createDataFrame([(i,) for i in range(-60, 3000, 7)] + [(None,)], "doc_id long")
+    gone = set(range(-60, 3000, 7))
+    want = sorted(r.text for r in rows.collect() if r.doc_id not in gone)
+    assert sorted(r.text for r in without_keys(rows, keys, "doc_id").collect()) == want
+    marked = mark_keys(rows, keys, "doc_id", "found").where("found").count()
+    assert sum(r.doc_id in gone for r in rows.collect()) <= marked < 500
+    assert without_keys(rows, keys.limit(0), "doc_id").count() == rows.count()
+
+
+def test_similar_sets_share_a_mark():
+    draws, marks = np.random.default_rng(3), Marks(0.8)
+    for n in (4, 40, 900):
+        for _ in range(200):
+            union = draws.integers(0, 1 << 64, n + n // 4, np.uint64)
+            assert (marks.of(union) == marks.of(union[: -(len(union) // 5)])).any()
+    long, other = draws.integers(0, 1 << 64, (2, 5000), np.uint64)
+    other[:60] = long[:60]  # a passage that both hold
+    assert not (marks.of(long) == marks.of(other)).any()
