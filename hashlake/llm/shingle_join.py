@@ -1,4 +1,4 @@
-"""Near-duplicate documents: an exact join of all word-shingle sets within a Jaccard similarity."""
+"""Near-duplicate documents: a join of all word-shingle sets within a Jaccard similarity."""
 
 from __future__ import annotations
 
