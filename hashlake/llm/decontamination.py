@@ -61,7 +61,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_
     Both sides are read as templates and joined by hashes of ``size`` consecutive template words.  A pair counts with
     ``least_words`` words in shared windows, or all of a shorter item, and only if equal values of the item's slots
     became equal values in the document for a share ``consistent`` of them: a question with other numbers uses each
-    new number wherever the old one stood.
+    new number wherever the old one stood.  Each copy of an item in a document is judged by itself, so that a second
+    copy with other values takes nothing from the first; parts of a copy with words put in or left out are joined,
+    longest first, as far as their values agree.
 
     Items under ``size`` words and null or empty texts on either side match nothing.  Repeated items are reported
     under each of their ids; repeated documents count once for each ``doc_id``.
@@ -71,18 +73,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_
     if items.count() <= SENT_WINDOWS:
         items = F.broadcast(items)
     met = windows(docs, "doc_id", size).join(items, "hash").drop("hash")
-    pair = F.struct(F.coalesce("item_slots", F.array().cast("array<string>")).alias("old"), F.coalesce("slots", F.array().cast("array<string>")).alias("new"))
-    found = met.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("item_place").alias("shared_windows"), F.min("place").alias("first_word"), F.collect_set(F.when(F.col("item_slots").isNotNull(), pair)).alias("pairs")
+    old, new = (F.coalesce(c, F.array().cast("array<string>")) for c in ("item_slots", "slots"))
+    values = F.filter(F.zip_with(old, new, lambda old, new: F.struct(old.alias("old"), new.alias("new"))), lambda v: v["old"].isNotNull())
+    # Windows that lie equally far apart on both sides belong to one copy of the item.
+    copies = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.collect_set("item_place").alias("places"), F.min("place").alias("first_word"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")
     )
-    found = found.join(total, "item_id").where(F.col("shared_windows") >= F.least(F.col("windows"), F.lit(least_words - size + 1)))
-    values = F.flatten(F.transform("pairs", lambda p: F.zip_with(p["old"], p["new"], lambda old, new: F.struct(old.alias("old"), new.alias("new")))))
-    values = F.array_distinct(F.filter(values, lambda v: v["old"].isNotNull()))
-    found = found.withColumn("values", values)
-    olds = F.size(F.array_distinct(F.transform("values", lambda v: v["old"])))
-    found = found.where((F.size("values") == 0) | (olds >= consistent * F.size("values")))
     changed = F.exists("values", lambda v: v["old"] != v["new"])
-    return found.select("doc_id", "item_id", "shared_windows", (F.col("shared_windows") / F.col("windows")).alias("coverage"), "first_word", changed.alias("changed"))
+    copy = F.struct((-F.size("places")).alias("rank"), changed.alias("changed"), "first_word", "places", "values")
+    found = copies.groupBy("doc_id", "item_id").agg(F.array_sort(F.collect_list(copy)).alias("copies")).join(total, "item_id")
+    needed = F.least(F.col("windows"), F.lit(least_words - size + 1))
+    # Few pairs share so many windows; only their slots are compared.
+    found = found.where(F.size(F.array_distinct(F.flatten("copies.places"))) >= needed)
+
+    def agree(values: Column) -> Column:
+        return F.size(F.array_distinct(F.transform(values, lambda v: v["old"]))) >= consistent * F.size(values)
+
+    def joined(one: Column, other: Column) -> Column:
+        return F.struct(
+            F.least(one["first_word"], other["first_word"]).alias("first_word"), F.array_union(one["places"], other["places"]).alias("places"),
+            F.array_union(one["values"], other["values"]).alias("values"),
+        )
+
+    def add(one: Column, other: Column) -> Column:
+        return F.when((F.size(one["places"]) < needed) & agree(F.array_union(one["values"], other["values"])), joined(one, other)).otherwise(one)
+
+    nothing = F.struct(F.lit(None).cast("int").alias("first_word"), F.array().cast("array<int>").alias("places"), F.filter(F.col("copies")[0]["values"], lambda v: F.lit(False)).alias("values"))
+    ways = F.array(F.aggregate("copies", nothing, add), F.aggregate("copies", nothing, joined))
+    found = found.withColumn("way", F.get(F.filter(ways, lambda w: (F.size(w["places"]) >= needed) & agree(w["values"])), F.lit(0))).where("way is not null")
+    shared = F.size("way.places").cast("long")
+    changed = F.exists("way.values", lambda v: v["old"] != v["new"])
+    return found.select("doc_id", "item_id", shared.alias("shared_windows"), (shared / F.col("windows")).alias("coverage"), "way.first_word", changed.alias("changed"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,6 +151,18 @@ def test_changed_questions_are_found(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(8, 7, True), (9, 7, False)}
 
 
+def test_each_copy_of_a_question_is_judged_by_itself(spark):
+    item = "Anna walks to school with Peter and buys 12 apples for 3 dollars each, then Peter eats 12 of the apples at home"
+    other = item.replace("Peter", "Mary").replace("12", "15").replace("for 3", "for 8")
+    repeats = "the list holds " + " and ".join(f"then {n} red balls" for n in range(20, 32))
+    split = "we saw that 4 big dogs ran off to 7 small farms where 9 old men sat and told 3 long tales of home"
+    texts = [f"{item}. {other}.", repeats, split.replace("farms where", "farms far away where"), f"{other}. {item.replace('for 3', 'for 5')}."]
+    items = spark.createDataFrame([(7, item), (8, repeats), (9, split)], "item_id long, text string")
+    got = find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(0, 7, False), (1, 8, False), (2, 9, False), (3, 7, True)}
+    assert all(r.coverage == 1 for r in got if r.doc_id < 2)
+
+
 def test_scores_prefer_the_usual_order(spark):
     words = "the cat sat on the mat and the dog lay by the door".split()
     shuffled = random.Random(4).sample(words, len(words))
