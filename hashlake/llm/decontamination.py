@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from hashlake.llm.common import table
 
 UNITS = "km|cm|mm|m|kg|g|mg|lb|lbs|oz|l|ml|s|ms|min|h|hours|minutes|seconds|days|weeks|months|years|miles|feet|inches|percent|dollars|euros"
-# Kinds of slots and the words that fill them.  A name is a capitalised word inside a sentence.
+# Kinds of slots and the words that fill them.  A name is a capitalised word inside a sentence.  Elsewhere, as at its
+# start, a capitalised word may be a name or not.
 SLOTS = {
     "unit": rf"(?<=\d ?)((?:{UNITS})(?![\p{{L}}\p{{N}}]))",
     "number": r"(?<![\p{L}\p{N}])(\d(?:[\d.,:]*\d)?)",
     "name": r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)",
+    "start": r"(?<![\p{L}\p{N}\x02])(\p{Lu}\p{Ll}+)",
 }
 # Word ends: all but letters, digits and the marks inside numbers.
 BREAK = r"[^\p{L}\p{N}\x01\x02.,:]+|[.,:](?!\p{N})|(?<!\p{N})[.,:]"
@@ -31,12 +33,43 @@ def template_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), BREAK), lambda w: w != "")
 
 
+def is_start(word: Column) -> Column:
+    return F.startswith(word, F.lit("\x01start\x02"))
+
+
+def as_word(word: Column) -> Column:
+    return F.substring_index(word, "\x02", -1)
+
+
+def as_name(word: Column) -> Column:
+    return F.concat(F.lit("\x01name\x02"), as_word(word))
+
+
+def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
+    """``item_id``, ``item_place`` and ``words`` of every run of ``size`` template words, once for each way to read its
+    words that may be names."""
+    rows = benchmark.select("item_id", template_words(F.coalesce("text", F.lit(""))).alias("all")).where(F.size("all") >= size)
+    rows = rows.select("item_id", "all", F.explode(F.sequence(F.lit(0), F.size("all") - size)).alias("item_place"))
+    rows = rows.select("item_id", "item_place", F.slice("all", F.col("item_place") + 1, size).alias("words"))
+    for k in range(size):
+        word = F.col("words")[k]
+        read = F.when(is_start(word), F.array(as_name(word), as_word(word))).otherwise(F.array(word))
+        rows = rows.withColumn("read", F.explode(read))
+        rows = rows.withColumn("words", F.transform("words", lambda w, i: F.when(i == k, F.col("read")).otherwise(w))).drop("read")
+    return rows
+
+
+def document_words(docs: DataFrame, common: list[str]) -> DataFrame:
+    """``doc_id`` and template ``words``.  Capitalised words that may be names are, unless they are ``common``."""
+    read = lambda w: F.when(is_start(w), F.when(as_word(w).isin(common), as_word(w)).otherwise(as_name(w))).otherwise(w)
+    return docs.select("doc_id", F.transform(template_words(F.coalesce("text", F.lit(""))), read).alias("words"))
+
+
 def windows(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """``key``, ``hash``, ``place`` and ``slots`` of every run of ``size`` template words."""
-    words = template_words(F.coalesce("text", F.lit("")))
+    """``key``, ``hash``, ``place`` and ``slots`` of every run of ``size`` of the ``words``."""
     kind = lambda w: F.substring_index(w, "\x02", 1)
-    value = lambda w: F.when(F.startswith(w, F.lit("\x01")), F.substring_index(w, "\x02", -1))
-    rows = rows.select(key, F.transform(F.array(words), lambda w: F.struct(w.alias("words"), F.exists(w, lambda x: F.startswith(x, F.lit("\x01"))).alias("slotted")))[0].alias("t"))
+    value = lambda w: F.when(F.startswith(w, F.lit("\x01")), as_word(w))
+    rows = rows.select(key, F.transform(F.array("words"), lambda w: F.struct(w.alias("words"), F.exists(w, lambda x: F.startswith(x, F.lit("\x01"))).alias("slotted")))[0].alias("t"))
 
     def each(t: Column) -> Column:
         keys = F.when(t["slotted"], F.transform(t["words"], kind)).otherwise(t["words"])
@@ -65,14 +98,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_
     copy with other values takes nothing from the first; parts of a copy with words put in or left out are joined,
     longest first, as far as their values agree.
 
+    A name may also start a sentence.  There, a document's capitalised word is taken for a name unless the items have
+    it in small letters; what an item has there matches both a name and the word itself.
+
     Items under ``size`` words and null or empty texts on either side match nothing.  Repeated items are reported
     under each of their ids; repeated documents count once for each ``doc_id``.
     """
-    items = windows(benchmark, "item_id", size).withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
+    items = item_windows(benchmark, size)
+    small = benchmark.select(F.explode(template_words(F.col("text"))).alias("word")).where(~F.startswith("word", F.lit("\x01")))
+    common = [r.word for r in small.distinct().collect()]
+    items = windows(items.select(F.struct("item_id", "item_place").alias("item"), "words"), "item", size).select("item.*", "hash", F.col("slots").alias("item_slots"))
     total = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
     if items.count() <= SENT_WINDOWS:
         items = F.broadcast(items)
-    met = windows(docs, "doc_id", size).join(items, "hash").drop("hash")
+    met = windows(document_words(docs, common), "doc_id", size).join(items, "hash").drop("hash")
     old, new = (F.coalesce(c, F.array().cast("array<string>")) for c in ("item_slots", "slots"))
     values = F.filter(F.zip_with(old, new, lambda old, new: F.struct(old.alias("old"), new.alias("new"))), lambda v: v["old"].isNotNull())
     # Windows that lie equally far apart on both sides belong to one copy of the item.

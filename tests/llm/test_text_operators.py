@@ -163,6 +163,17 @@ def test_each_copy_of_a_question_is_judged_by_itself(spark):
     assert all(r.coverage == 1 for r in got if r.doc_id < 2)
 
 
+def test_names_at_sentence_starts_may_change(spark):
+    tom = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. How many apples does Tom have?"
+    short = "Maria sells old books at the big market"
+    plain = "apples from the old garden are sold by the road on warm days"
+    texts = [tom.replace("Tom", "Ann"), short.replace("Maria", "Olga"), short, plain.capitalize(), plain, "Calculate: " + tom.replace("How", "how")]
+    items = spark.createDataFrame([(7, tom), (8, short), (9, plain)], "item_id long, text string")
+    got = find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(0, 7, True), (1, 8, True), (2, 8, False), (3, 9, False), (4, 9, False), (5, 7, False)}
+    assert all(r.coverage == 1 for r in got)
+
+
 def test_scores_prefer_the_usual_order(spark):
     words = "the cat sat on the mat and the dog lay by the door".split()
     shuffled = random.Random(4).sample(words, len(words))
