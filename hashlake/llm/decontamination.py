@@ -86,6 +86,26 @@ def windows(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.select(key, F.explode(F.transform(F.array("t"), each)[0]).alias("w")).select(key, "w.*")
 
 
+def short_leaks(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame | None:
+    """``doc_id``, ``item_id`` and ``first_word`` of the items under ``size`` words that documents hold word for word;
+    None without such items."""
+    words = F.transform(template_words(F.coalesce("text", F.lit(""))), as_word)
+    items = benchmark.select("item_id", words.alias("words")).where(F.size("words").between(1, size - 1))
+    items = items.select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("hash"))
+    lengths = {r.n: r["count"] for r in items.groupBy("n").count().collect()}
+    if not lengths:
+        return None
+
+    def runs(w: Column, n: int) -> Column:
+        starts = F.when(F.size(w) >= n, F.sequence(F.lit(0), F.size(w) - n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"), F.xxhash64(F.slice(w, i + 1, n)).alias("hash"), i.alias("place")))
+
+    every = F.transform(F.array(words), lambda w: F.concat(*(runs(w, n) for n in sorted(lengths))))[0]
+    items = F.broadcast(items) if sum(lengths.values()) <= SENT_WINDOWS else items
+    met = docs.select("doc_id", F.explode(every).alias("run")).select("doc_id", "run.*").join(items, ["n", "hash"])
+    return met.groupBy("doc_id", "item_id").agg(F.min("place").alias("first_word"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_words: int = 13, consistent: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: ``doc_id``, ``item_id``, ``shared_windows``, ``coverage``
     (share of the item's windows found), ``first_word`` (its place in the document) and ``changed`` (whether slots
@@ -101,7 +121,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_
     A name may also start a sentence.  There, a document's capitalised word is taken for a name unless the items have
     it in small letters; what an item has there matches both a name and the word itself.
 
-    Items under ``size`` words and null or empty texts on either side match nothing.  Repeated items are reported
+    Items under ``size`` words are too short for templates and count only word for word, as one window.  Null or empty
+    texts on either side match nothing.  Repeated items are reported
     under each of their ids; repeated documents count once for each ``doc_id``.
     """
     items = item_windows(benchmark, size)
@@ -142,7 +163,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_
     found = found.withColumn("way", F.get(F.filter(ways, lambda w: (F.size(w["places"]) >= needed) & agree(w["values"])), F.lit(0))).where("way is not null")
     shared = F.size("way.places").cast("long")
     changed = F.exists("way.values", lambda v: v["old"] != v["new"])
-    return found.select("doc_id", "item_id", shared.alias("shared_windows"), (shared / F.col("windows")).alias("coverage"), "way.first_word", changed.alias("changed"))
+    found = found.select("doc_id", "item_id", shared.alias("shared_windows"), (shared / F.col("windows")).alias("coverage"), "way.first_word", changed.alias("changed"))
+    short = short_leaks(docs, benchmark, size)
+    if short is None:
+        return found
+    return found.unionByName(short.select("*", F.lit(1).cast("long").alias("shared_windows"), F.lit(1.0).alias("coverage"), F.lit(False).alias("changed")))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

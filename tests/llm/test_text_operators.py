@@ -174,6 +174,13 @@ def test_names_at_sentence_starts_may_change(spark):
     assert all(r.coverage == 1 for r in got)
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(7, "Who wrote Faust?"), (8, "What is 7 + 5?"), (9, "?")], "item_id long, text string")
+    texts = [*ODD, "Quiz: who wrote FAUST, and when?", "what is 7 + 6? What is 7 + 5? What is 7 + 5?", "Who wrote Emma?"]
+    got = find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.changed) for r in got} == {(8, 7, 1, False), (9, 8, 4, False)} and len(got) == 2
+
+
 def test_scores_prefer_the_usual_order(spark):
     words = "the cat sat on the mat and the dog lay by the door".split()
     shuffled = random.Random(4).sample(words, len(words))
