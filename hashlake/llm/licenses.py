@@ -30,7 +30,7 @@ NOTICES = {
     "licensed under cc by nd 4 0": "cc-by-nd-4.0",
 }
 
-# Longer lines are read as blocks of so many words, each starting halfway through the one before.
+# Texts are read as blocks of so many words, each starting halfway through the one before.
 BLOCK = 60
 
 
@@ -99,13 +99,14 @@ def similar_blocks(docs: DataFrame, notices: dict[str, str], least: float = 0.8)
         index += [(ordered[k], k, ordered, need, notices[text]) for k in range(len(tokens) - need + 1)]
     known = docs.sparkSession.createDataFrame(index, "token string, place int, notice array<string>, need int, label string")
     rare = "(?i)(?<![0-9a-z])(" + "|".join(sorted({row[0] for row in index})) + ")(?![0-9a-z])"
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(rare))
-    rows = docs.where(F.col("text").rlike(rare)).select("doc_id", F.explode(lines).alias("line"))
-    rows = rows.select("doc_id", words_of(F.lower("line")).alias("words")).where(F.size("words") > 0)
+    # Notices run over line ends, so the whole text is cut; single lines are cut too, as one may lie across two blocks.
+    parts = F.concat(F.array("text"), F.filter(F.split("text", "\n"), lambda line: line.rlike(rare)))
+    rows = docs.where(F.col("text").rlike(rare)).select("doc_id", F.explode(parts).alias("part"))
+    rows = rows.select("doc_id", words_of(F.lower("part")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - BLOCK // 2), F.lit(BLOCK // 2))
     blocks = rows.select("doc_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, BLOCK))).alias("block"))
     blocks = blocks.select("doc_id", "block", F.array_distinct("block").alias("tokens"))
-    meeting = blocks.withColumn("token", F.explode("tokens")).join(F.broadcast(known), "token")
+    meeting = blocks.withColumn("token", F.explode(F.array_intersect("tokens", F.array(*(F.lit(t) for t in sorted({row[0] for row in index})))))).join(F.broadcast(known), "token")
     meeting = meeting.where((F.size("tokens") >= F.col("need")) & (F.size("notice") - F.col("place") >= F.col("need")))
     common = F.size(F.array_intersect("tokens", "notice"))
     scored = meeting.withColumn("common", common).where("common >= need")

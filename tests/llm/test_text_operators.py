@@ -142,6 +142,14 @@ def test_license_places_and_labels(spark):
     assert (got[10].n_base, got[10].first_word, got[10].last_word) == (2, 0, 3)
 
 
+def test_wrapped_notices_are_found(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy"
+    filler = "word\n" * 45
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(spark, [bsd, mpl, filler + bsd + "\n" + filler])).collect()}
+    assert got == {0: "bsd", 1: "mpl-2.0", 2: "bsd"}
+
+
 def test_changed_questions_are_found(spark):
     item = "Anna walks to school with Peter and buys 12 apples for 3 dollars each, then Peter eats 12 of the apples at home"
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
