@@ -84,7 +84,10 @@ def token_spread(docs: DataFrame, tokens: list[str]) -> dict[str, int]:
 
 def similar_blocks(docs: DataFrame, notices: dict[str, str], least: float = 0.8) -> DataFrame:
     """``doc_id``, ``block`` (its words), ``label`` and ``share`` for every block that holds at least ``least`` of a
-    notice's different words; of several such notices, the one it holds most of, then the longest.
+    notice's different words, once for each label.
+
+    A notice with all words of another and more (cc-by-sa beside cc-by) counts only where the first word more stands
+    by its place.  It then takes the other's place, unless that one also stands there word for word.
 
     With the notices' words ordered from rarest to most frequent over all documents, a block that holds enough of a
     notice holds one of its first words: only lines with such a word are split into blocks, and only blocks that
@@ -96,8 +99,11 @@ def similar_blocks(docs: DataFrame, notices: dict[str, str], least: float = 0.8)
     for text, tokens in sets.items():
         ordered = sorted(tokens, key=lambda t: (spread.get(t, 0), t))
         need = math.ceil(least * len(tokens))
-        index += [(ordered[k], k, ordered, need, notices[text]) for k in range(len(tokens) - need + 1)]
-    known = docs.sparkSession.createDataFrame(index, "token string, place int, notice array<string>, need int, label string")
+        order = text.split(" ")
+        more = {order.index(w): notices[t] for t, own in sets.items() if set(own) < set(tokens) for w in order if w not in own}
+        near = f" {order[min(more) - 1]} ([^ ]+ )?{order[min(more)]} " if more else ""
+        index += [(ordered[k], k, ordered, need, notices[text], f" {text} ", near, sorted(set(more.values()))) for k in range(len(tokens) - need + 1)]
+    known = docs.sparkSession.createDataFrame(index, "token string, place int, notice array<string>, need int, label string, whole string, near string, replaces array<string>")
     rare = "(?i)(?<![0-9a-z])(" + "|".join(sorted({row[0] for row in index})) + ")(?![0-9a-z])"
     # Notices run over line ends, so the whole text is cut; single lines are cut too, as one may lie across two blocks.
     parts = F.concat(F.array("text"), F.filter(F.split("text", "\n"), lambda line: line.rlike(rare)))
@@ -110,8 +116,12 @@ def similar_blocks(docs: DataFrame, notices: dict[str, str], least: float = 0.8)
     meeting = meeting.where((F.size("tokens") >= F.col("need")) & (F.size("notice") - F.col("place") >= F.col("need")))
     common = F.size(F.array_intersect("tokens", "notice"))
     scored = meeting.withColumn("common", common).where("common >= need")
-    best = F.max_by(F.struct("label", (F.col("common") / F.size("notice")).alias("share")), F.struct(F.col("common") / F.size("notice"), "common", "label"))
-    return scored.groupBy("doc_id", "block").agg(best.alias("best")).select("doc_id", "block", "best.label", "best.share")
+    plain = F.concat(F.lit(" "), F.array_join("block", " "), F.lit(" "))
+    scored = scored.withColumn("plain", plain).where("near = '' or plain rlike near")
+    one = F.struct("label", (F.col("common") / F.size("notice")).alias("share"), F.contains("plain", "whole").alias("whole"), "replaces")
+    found = scored.groupBy("doc_id", "block").agg(F.collect_set(one).alias("found"))
+    kept = F.filter("found", lambda n: n["whole"] | ~F.array_contains(F.flatten("found.replaces"), n["label"]))
+    return found.select("doc_id", "block", F.explode(kept).alias("n")).groupBy("doc_id", "block", "n.label").agg(F.max("n.share").alias("share"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:

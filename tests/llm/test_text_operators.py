@@ -150,6 +150,13 @@ def test_wrapped_notices_are_found(spark):
     assert got == {0: "bsd", 1: "mpl-2.0", 2: "bsd"}
 
 
+def test_every_notice_of_a_dual_licence_counts(spark):
+    texts = ["Dual licensed under the MIT license or the Apache License, Version 2.0", "Licensed under CC BY 4.0 nd", "Licensed under CC BY-SA 4.0",
+             "Licensed under CC BY 4.0, images licensed under CC BY-SA 4.0"]
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts), phrases={"none of these": "x"}).collect()}
+    assert got == {0: "apache-2.0,mit", 1: "cc-by-4.0", 2: "cc-by-sa-4.0", 3: "cc-by-4.0,cc-by-sa-4.0"}
+
+
 def test_changed_questions_are_found(spark):
     item = "Anna walks to school with Peter and buys 12 apples for 3 dollars each, then Peter eats 12 of the apples at home"
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
