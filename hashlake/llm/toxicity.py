@@ -59,16 +59,15 @@ def count_units(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(count, "unit string, toxic long, clean long").groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def fit_lexicon(sample: DataFrame, prior: float = 20.0, least: float = 3.0, sure: float = 4.5, support: float = 0.02) -> Lexicon:
+def fit_lexicon(sample: DataFrame, prior: float = 20.0, least: float = 3.0, sure: float = 4.5) -> Lexicon:
     """Log-odds with a Dirichlet prior that follows each unit's overall share.
 
     A unit is kept if its log-odds reach ``least`` and its counts differ between the labels by ``sure`` standard
     deviations (the root of twice their log-likelihood ratio, which also holds for units that clean documents lack).
-    It must also occur in a share ``support`` of the toxic documents, so that words of one text copied a few times
-    don't count, and a beginning is dropped where one whole word accounts for it.  The sample is bounded, and so are
-    its units.  Without examples of both labels nothing is toxic.
+    Equal texts count once, so that words of one text copied a few times are no evidence, however rare a language is.
+    A beginning is dropped where one whole word accounts for it.  The sample is bounded, and so are its units.  Without examples of both labels nothing is toxic.
     """
-    counts = count_units(sample)
+    counts = count_units(sample.dropDuplicates(["text", "label"]))
     total = counts.where("unit = ''").first()
     if total is None or not total.toxic or not total.clean:
         return Lexicon({}, 1.0, 1.0)
@@ -78,7 +77,7 @@ def fit_lexicon(sample: DataFrame, prior: float = 20.0, least: float = 3.0, sure
     toxic, clean = F.col("toxic") + weight * portion, F.col("clean") + weight * (1 - portion)
     odds = F.log(toxic / total.toxic) - F.log(clean / total.clean)
     surprise = F.col("toxic") * F.log(F.col("toxic") / (both * portion)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - portion)))).otherwise(0)
-    scored = counts.where((F.col("unit") != "") & (F.col("toxic") > 1) & (F.col("toxic") >= support * total.toxic)).select("unit", "toxic", odds.alias("odds"), (2 * surprise).alias("ratio"), (clean / total.clean).alias("chance"))
+    scored = counts.where((F.col("unit") != "") & (F.col("toxic") > 1)).select("unit", "toxic", odds.alias("odds"), (2 * surprise).alias("ratio"), (clean / total.clean).alias("chance"))
     found = scored.where((F.col("odds") >= least) & (F.col("ratio") >= sure**2)).collect()
     whole = Counter()
     for r in found:

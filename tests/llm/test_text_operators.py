@@ -22,7 +22,7 @@ from hashlake.llm.quality import quality_of
 from hashlake.llm.sharding import interleave_shards
 from hashlake.llm.shingle_join import Marks, linked_sets, near_documents
 from hashlake.llm.tool_calls import link_tool_calls
-from hashlake.llm.toxicity import segments, toxicity_of
+from hashlake.llm.toxicity import fit_lexicon, segments, toxicity_of
 from hashlake.llm.vectors import near_duplicates
 
 ODD = ["", None, "a", "a b", "the  same\twords", "THE same words", "\x00 é́ \U0001f600", "long " * 30_000]
@@ -129,6 +129,13 @@ def test_classifiers_on_held_out_documents(labelled):
         assert scores.where("score not between 0 and 1 or score is null").count() == 0
 
 
+def test_toxic_words_of_a_small_language_count(spark):
+    rows = [(f"vile {i}", 1) for i in range(400)] + [(f"fine day {i}", 0) for i in range(3600)]
+    rows += [(f"ruin {'x' * i}", 1) for i in range(1, 9)] + [("one copied text", 1)] * 20
+    odds = fit_lexicon(spark.createDataFrame(rows, "text string, label int")).odds
+    assert {"vile", "ruin"} <= set(odds) and not {"one", "copied", "text"} & set(odds)
+
+
 def test_segments_are_maximal():
     assert segments([(0, 1.0), (2, 1.0), (50, 3.0)], gap=0.5) == [(1.5, 0, 2), (3.0, 50, 50)]
 
