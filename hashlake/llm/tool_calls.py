@@ -15,8 +15,38 @@ REFERENCE = re.compile(r"\$\{([^}]+)\}")
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
+def value_faults(name: str, value: object, schema: dict) -> list[str]:
+    """How a value breaks its schema: ``type`` (one or a list), ``enum``, ``properties``, ``required`` and ``items``."""
+    if isinstance(value, str) and REFERENCE.fullmatch(value):  # filled in by another call
+        return []
+    kinds = schema.get("type", [])
+    kinds = [KINDS.get(k, object) for k in ([kinds] if isinstance(kinds, str) else kinds)]
+    if kinds and not any(k is object or isinstance(value, k) and (k is bool or not isinstance(value, bool)) for k in kinds):
+        return [f"{name} has another type"]
+    faults = []
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        faults.append(f"{name} is not an allowed value")
+    if isinstance(value, dict):
+        faults += member_faults(value, schema, f"{name}.", "properties" in schema)
+    if isinstance(value, list) and isinstance(schema.get("items"), dict):
+        faults += [x for i, item in enumerate(value) for x in value_faults(f"{name}[{i}]", item, schema["items"])]
+    return faults
+
+
+def member_faults(value: dict, schema: dict, within: str = "", closed: bool = True) -> list[str]:
+    """Faults of an object's members; unknown ones are faults if it is ``closed``."""
+    known = schema.get("properties", {})
+    faults = [f"{within}{key} is missing" for key in schema.get("required", []) if key not in value]
+    for key, given in value.items():
+        if key in known:
+            faults += value_faults(within + key, given, known[key])
+        elif closed:
+            faults.append(f"{within}{key} is unknown")
+    return faults
+
+
 def argument_faults(name: str, arguments: str | None, schemas: dict[str, dict]) -> tuple[object, list[str]]:
-    """The parsed arguments, and how they break the tool's schema (``required`` and the ``type`` of ``properties``)."""
+    """The parsed arguments, and how they break the tool's schema."""
     try:
         value = json.loads(arguments or "")
     except ValueError:
@@ -25,16 +55,7 @@ def argument_faults(name: str, arguments: str | None, schemas: dict[str, dict])
         return value, ["unknown tool"]
     if not isinstance(value, dict):
         return value, ["arguments are not an object"]
-    known = schemas[name].get("properties", {})
-    faults = [f"{key} is missing" for key in schemas[name].get("required", []) if key not in value]
-    for key, given in value.items():
-        kind = KINDS.get(known.get(key, {}).get("type"))
-        waits = isinstance(given, str) and REFERENCE.fullmatch(given)  # filled in by another call
-        if key not in known:
-            faults.append(f"{key} is unknown")
-        elif kind and not waits and (not isinstance(given, kind) or isinstance(given, bool) and kind is not bool):
-            faults.append(f"{key} has another type")
-    return value, sorted(faults)
+    return value, sorted(member_faults(value, schemas[name]))
 
 
 def call_order(calls: list[dict]) -> tuple[list[int], bool]:

@@ -21,7 +21,7 @@ from hashlake.llm.pseudo_likelihood import score_documents
 from hashlake.llm.quality import quality_of
 from hashlake.llm.sharding import interleave_shards
 from hashlake.llm.shingle_join import Marks, linked_sets, near_documents
-from hashlake.llm.tool_calls import link_tool_calls
+from hashlake.llm.tool_calls import argument_faults, link_tool_calls
 from hashlake.llm.toxicity import fit_lexicon, segments, toxicity_of
 from hashlake.llm.vectors import near_duplicates
 
@@ -223,6 +223,14 @@ def test_calls_are_linked_in_order(spark):
     assert sorted(got) == [0, 3]
 
 
+def test_arguments_are_checked_in_depth():
+    kinds = {"unit": {"enum": ["m", "ft"]}, "note": {"type": ["string", "null"]}, "at": {"type": "object", "required": ["x"], "properties": {"x": {"type": "number"}}}}
+    schemas = {"go": {"properties": kinds | {"tags": {"type": "array", "items": {"type": "string"}}}}}
+    check = lambda **given: argument_faults("go", json.dumps(given), schemas)[1]
+    assert check(unit="m", note=None, at={"x": 1}, tags=["a", "${b}"]) == []
+    assert check(unit="kg", note=3, at={"y": 1}, tags=["a", 2]) == ["at.x is missing", "at.y is unknown", "note has another type", "tags[1] has another type", "unit is not an allowed value"]
+
+
 def test_rows_without_keys(spark):
     rows = spark.createDataFrame([(i, f"text {i}") for i in range(-50, 3000)] + [(None, "no key"), (7, "again")], "doc_id long, text string")
     keys = spark.createDataFrame([(i,) for i in range(-60, 3000, 7)] + [(None,)], "doc_id long")
