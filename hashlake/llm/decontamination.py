@@ -67,23 +67,15 @@ def document_words(docs: DataFrame, common: list[str]) -> DataFrame:
 
 def windows(rows: DataFrame, key: str, size: int) -> DataFrame:
     """``key``, ``hash``, ``place`` and ``slots`` of every run of ``size`` of the ``words``."""
-    kind = lambda w: F.substring_index(w, "\x02", 1)
-    value = lambda w: F.when(F.startswith(w, F.lit("\x01")), as_word(w))
-    rows = rows.select(key, F.transform(F.array("words"), lambda w: F.struct(w.alias("words"), F.exists(w, lambda x: F.startswith(x, F.lit("\x01"))).alias("slotted")))[0].alias("t"))
+    def cut(t: Column) -> Column:
+        def window(i: Column) -> Column:
+            return F.struct(F.xxhash64(F.slice(t["kinds"], i + 1, size)).alias("hash"), i.alias("place"), F.slice(t["values"], i + 1, size).alias("slots"))
 
-    def each(t: Column) -> Column:
-        keys = F.when(t["slotted"], F.transform(t["words"], kind)).otherwise(t["words"])
+        return F.when(F.size(t["kinds"]) >= size, F.transform(F.sequence(F.lit(0), F.size(t["kinds"]) - size), window))
 
-        def cut(k: Column) -> Column:
-            def window(i: Column) -> Column:
-                slots = F.when(t["slotted"], F.transform(F.slice(t["words"], i + 1, size), value))
-                return F.struct(F.xxhash64(*(F.get(k, i + j) for j in range(size))).alias("hash"), i.alias("place"), slots.alias("slots"))
-
-            return F.transform(F.sequence(F.lit(0), F.size(k) - size), window)
-
-        return F.when(F.size(t["words"]) >= size, F.transform(F.array(keys), cut)[0])
-
-    return rows.select(key, F.explode(F.transform(F.array("t"), each)[0]).alias("w")).select(key, "w.*")
+    # Each word is read once, not once for each window that holds it.
+    read = F.transform(F.array("words"), lambda w: F.struct(F.transform(w, lambda x: F.substring_index(x, "\x02", 1)).alias("kinds"), F.transform(w, lambda x: F.when(F.startswith(x, F.lit("\x01")), as_word(x))).alias("values")))
+    return rows.select(key, F.explode(F.transform(read, cut)[0]).alias("w")).select(key, "w.*")
 
 
 def short_leaks(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame | None:
