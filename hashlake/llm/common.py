@@ -27,12 +27,13 @@ def store(df: DataFrame, label: str) -> DataFrame:
 KEY_PLACES = 1 << 24
 
 
-def mark_keys(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+def mark_keys(rows: DataFrame, keys: DataFrame, key: str, name: str, places: int = KEY_PLACES) -> DataFrame:
     """``rows`` plus ``name``: false where ``key`` is surely not among ``keys``, true where it may be.
 
-    Rows with long texts are marked where they lie, so that only those that may have a partner need a shuffle.
+    Rows with long texts are marked where they lie, so that only those that may have a partner need a shuffle.  Every
+    executor gets a bitmap of ``places`` bits, whatever the number of keys.
     """
-    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(KEY_PLACES))
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(places))
     part, bit = F.shiftright(place, 15), place.bitwiseAND(32767)
     bitmap = keys.select(part.alias("_part"), bit.alias("_bit")).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
     byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
