@@ -14,8 +14,10 @@ from hashlake.llm.common import mark_keys, store, table
 
 # Bytes that two strings must share before they are compared in full.
 GRAM = 40
+# Bytes of a digit when strings are sorted: whole words of eight.
+DIGIT = 32
 # Bytes of text that are hashed at a time, so that the arrays stay in the processor's cache.
-CHUNK = 1 << 16
+CHUNK = 1 << 15
 # Segments that are sorted together, and most of them with one gram.
 BLOCK_SEGMENTS, GRAM_SEGMENTS = 50_000, 20_000
 # Most bits of the bitmap of shared grams that every executor gets (32 MB).
@@ -58,18 +60,23 @@ def find_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     strings mostly share their anchor, which leaves few anchors.
     """
     size = min(GRAM, length)
-    ends = np.cumsum([len(t) for t in texts])
+    sizes = np.array([len(t) for t in texts])
+    begin = np.cumsum(sizes) - sizes
     hashes = gram_hashes(np.frombuffer(b"".join(texts), np.uint8), size)
     ranked = (hashes >> HALF << HALF) | np.arange(len(hashes), dtype=np.uint64)
     lowest = over_runs(ranked, length - size + 1, lambda a, b, n: np.minimum(a, b))
-    anchor = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.searchsorted(ends, np.arange(len(anchor)), "right")
-    inside = np.arange(len(anchor)) + length <= ends[text]
-    start, anchor, text = inside.nonzero()[0], anchor[inside], text[inside]
-    first = np.diff(anchor, prepend=-1).nonzero()[0]
-    last = np.append(first[1:], len(anchor)) - 1
-    begin = np.r_[0, ends[:-1]][text[first]]
-    return text[first], hashes[anchor[first]].view(np.int64), start[first] - begin, start[last[: len(first)]] - begin, anchor[first] - begin
+    # Strings that run over a text's end belong to none; they part the texts.
+    change = np.ones(len(lowest) + 1, bool)
+    np.not_equal(lowest[1:], lowest[:-1], out=change[1:-1])
+    ends = np.maximum(begin + sizes - length + 1, begin)
+    change[np.minimum(np.r_[begin, ends], len(lowest))] = True
+    edges = change.nonzero()[0]
+    first, last = edges[:-1], edges[1:] - 1
+    text = np.searchsorted(begin, first, "right") - 1
+    inside = first < ends[text]
+    text, first, last = text[inside], first[inside], last[inside]
+    anchor = (lowest[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return text, hashes[anchor].view(np.int64), first - begin[text], last - begin[text], anchor - begin[text]
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
@@ -83,15 +90,25 @@ def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, lis
                 at, held = i + 1, 0
 
 
-def refine(group: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts equal pairs of group and digit side by side, and the number of each one's new group."""
-    joint = mix(group.astype(np.uint64) * np.uint64(FACTOR) + digit)
+def refine(group: np.ndarray, *digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts strings of equal group and digit side by side, and the number of each one's new group.
+
+    A digit is one or more words.
+    """
+    joint = group.astype(np.uint64)
+    for word in digit:
+        joint = mix(joint * np.uint64(FACTOR) + word)
     order = np.argsort(joint)
+    joint = joint[order]
     for _ in range(2):
-        change = (np.diff(group[order]) != 0) | (digit[order][1:] != digit[order][:-1])
-        if not (change & (joint[order][1:] == joint[order][:-1])).any():
+        change = np.zeros(max(0, len(order) - 1), bool)
+        for word in (group, *digit):
+            word = word[order]
+            change |= word[1:] != word[:-1]
+        if not (change & (joint[1:] == joint[:-1])).any():
             break
-        order = np.lexsort((digit, group))  # unequal pairs had one number
+        order = np.lexsort((*digit, group))  # unequal strings had one number
+        joint = np.arange(len(order))
     return order, np.cumsum(np.r_[0, change])
 
 
@@ -99,7 +116,7 @@ def earlier_copies(segments: list[bytes], grams: np.ndarray, backs: np.ndarray,
     """For segments in the order of their places: each string's segment, its start there, and whether an equal one
     stands in an earlier segment.
 
-    The strings are sorted by most significant digits of eight bytes, each pass within the groups of the one before.
+    The strings are sorted by most significant digits of ``DIGIT`` bytes, each pass within the groups of the one before.
     Strings alone in their group are done, and after ``length`` bytes the groups are exactly the equal strings.
     """
     counts = np.array([len(s) - length + 1 for s in segments], np.int64)
@@ -107,18 +124,17 @@ def earlier_copies(segments: list[bytes], grams: np.ndarray, backs: np.ndarray,
     at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     data = np.frombuffer(b"".join(segments) + bytes(8), np.uint8)
     place = at + np.repeat(np.cumsum(np.r_[0, counts[:-1] + length - 1]), counts)
-    digits = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+    words = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
     alive, group = np.arange(len(owner)), grams[owner]
-    digit = (backs[owner] - at).view(np.uint64)  # equal strings hold their anchor at the same place
-    for depth in [*range(0, length, 8), None]:
-        order, number = refine(group, digit)
+    digit = [(backs[owner] - at).view(np.uint64)]  # equal strings hold their anchor at the same place
+    for depth in range(0, length + DIGIT, DIGIT):
+        order, number = refine(group, *digit)
         several = np.bincount(number)[number] > 1
         alive, group = alive[order[several]], number[several]
-        if depth is None or not len(alive):
+        if depth >= length or not len(alive):
             break
-        digit = digits[place[alive] + max(0, min(depth, length - 8))].astype(np.uint64)
-        if length < 8:
-            digit >>= np.uint64(64 - 8 * length)
+        # The last words overlap, so that they end with the string.
+        digit = [words[place[alive] + min(i, length - 8)].astype(np.uint64) for i in range(depth, min(depth + DIGIT, length), 8)]
     repeated = np.zeros(len(owner), bool)
     if len(alive):
         first = np.minimum.reduceat(owner[alive], np.diff(group, prepend=-1).nonzero()[0])
@@ -191,7 +207,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", length: int = 100) -> Data
        very frequent bytes are split among tasks, which pass on one string of each kind for a last comparison.
     3. Only texts with repeats meet them again, to be cut.
 
-    A null text is empty and texts under ``length`` bytes stay whole, as do rows with a null key.  Keys are otherwise
+    ``length`` is 8 or more.  A null text is empty and texts under ``length`` bytes stay whole, as do rows with a null key.  Keys are otherwise
     distinct whole numbers.  An empty table gives an empty result, and other columns are ignored.  Long runs of one
     character or a short pattern have an anchor at every turn, so they cost more than other text.
     """
