@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from hashlake.plans import fx, hashprice, hashrate, loads, market, models, ranks, refresh, responses, statements, steps, stored
+from hashlake.plans import fx, hashprice, hashrate, history, loads, market, miners, models, ranks, refresh, responses, statements, steps, stored
 from hashlake.session import build_session
 from hashlake.sinks.warehouse import Warehouse
 from hashlake.streaming import jobs as streams
@@ -61,6 +61,15 @@ JOBS = {
     "statements_in_usd": statements.statements_in_usd,
     "miner_revenue_rank": statements.miner_revenue_rank,
     "miner_unit_economics": statements.miner_unit_economics,
+    "statement_versions": history.statement_versions,
+    "difficulty_adjustments": hashrate.difficulty_adjustments,
+    "miner_realised_hashprice": miners.miner_realised_hashprice,
+    "miner_cost_per_btc": miners.miner_cost_per_btc,
+    "miner_production_share": miners.miner_production_share,
+    "miner_btc_debt_cover": miners.miner_btc_debt_cover,
+    "miner_btc_sales": miners.miner_btc_sales,
+    "load_operating_metrics": miners.load_operating_metrics,
+    "miner_comparison": miners.miner_comparison,
     "fx_latest_rates": fx.fx_latest_rates,
     "fx_monthly_average": fx.fx_monthly_average,
     "fx_usd_per_unit": fx.fx_usd_per_unit,

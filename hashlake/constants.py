@@ -28,8 +28,6 @@ DEFAULT_AS_OF = _dt.date(2025, 12, 31)
 BLOCKS_PER_DAY = 144
 HASHES_PER_PETAHASH = 1e15
 
-# Listed miners whose annual statements are loaded.
-
 # Configured FX pairs (quote per unit of base).
 FX_PAIRS = ("USDCAD", "EURUSD", "GBPUSD", "USDJPY", "AUDUSD", "USDCHF", "NZDUSD", "USDCNY", "USDMXN", "USDINR")
 
@@ -53,3 +51,4 @@ STAGING_STATEMENTS = "mining_stocks_fundamentals_stg"
 STAGING_OTHER = "other_stg"
 INTERMEDIATE_BTC = "btc_int"
 MART_BTC = "bitcoin"
+MART_STATEMENTS = "mining_stocks_fundamentals"

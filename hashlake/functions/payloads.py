@@ -15,6 +15,7 @@ from hashlake.constants import HASHRATE_ENDPOINT
 REASON_STATUS = "status"
 REASON_BODY = "body"
 REASON_SHAPE = "shape"
+END_MARK = "end of body"
 
 
 def _c(col: Column | str) -> Column:
@@ -31,12 +32,18 @@ def accept_repeated_members(responses: DataFrame) -> DataFrame:
 def parsed_body(body: Column | str = "body") -> Column:
     """The body as VARIANT, NULL when it is NULL or not one valid JSON value.
 
-    The parser stops after the first value, so the body is read as the only
-    element of an array: text after it, or a second value, then shows.
+    The parser stops after the first value, so the body is read as the first
+    element of an array with an end mark behind it.  Text after the body's own
+    value, brackets that close the array early included, hides or moves the mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit("]")))
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit(f',"{END_MARK}"]')))
+    second = F.try_variant_get(wrapped, "$[1]", "string")
+    return F.when(second == END_MARK, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def difficulty_array(parsed: Column | str) -> Column:
+    """The ``difficulty`` member of a usable hashrate payload as ARRAY<VARIANT>, else NULL."""
+    return F.when(hashrate_array(parsed).isNotNull(), F.try_variant_get(_c(parsed), "$.difficulty", "array<variant>"))
 
 
 def hashrate_array(parsed: Column | str) -> Column:

@@ -16,11 +16,11 @@ from hashlake import schemas
 from hashlake.constants import DEFAULT_AS_OF, MART_BTC, SOURCE_BTC, SOURCE_OTHER, SOURCE_STATEMENTS
 from hashlake.functions.time import utc_date
 from hashlake.operators.bars import main_feed
-from hashlake.operators.ranks import row_numbers, value_at_rank
 from hashlake.operators.snapshots import any_null, earliest_snapshot_rows
 from hashlake.plans import loads
 from hashlake.plans.models import network_metrics, stg_btcusd
 from hashlake.plans.refresh import publish_staging_views
+from hashlake.session import checkpoint_root
 from hashlake.sinks.files import land_ndjson, write_csv
 from hashlake.sinks.tables import insert_new
 from hashlake.sinks.warehouse import Warehouse
@@ -80,7 +80,7 @@ def landed_statements(spark: SparkSession, warehouse: Warehouse, endpoint: str,
 def read_balance_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, fetch_date: _dt.date | None = None) -> DataFrame:
     """Balance sheets read back from the files that the snapshot landing writes."""
     wh = warehouse or Warehouse.for_run(spark, "balancefiles")
-    loads.land_api_snapshots(spark, data_dir, wh)
+    loads.land_api_snapshots(spark, data_dir, wh, (BALANCE_ENDPOINT,))
     return landed_statements(spark, wh, BALANCE_ENDPOINT, schemas.BALANCE_SHEET, fetch_date)
 
 
@@ -127,7 +127,7 @@ def add_fetched_statements(spark: SparkSession, data_dir: str, warehouse: Wareho
     """The stored income statements after adding those that the API responses bring and the table lacks."""
     wh = warehouse or Warehouse.for_run(spark, "newstatements")
     loads.load_income_statements(spark, data_dir, wh)
-    loads.land_api_snapshots(spark, data_dir, wh)
+    loads.land_api_snapshots(spark, data_dir, wh, (INCOME_ENDPOINT,))
     landed = landed_statements(spark, wh, INCOME_ENDPOINT, schemas.INCOME_STATEMENT)
     stored = insert_new(wh, earliest_snapshot_rows(landed), SOURCE_STATEMENTS, loads.INCOME_SRC, ["symbol", "date"])
     return stored.select(*schemas.names(schemas.INCOME_STATEMENT))
@@ -168,10 +168,13 @@ def stamp_load_time(spark: SparkSession, data_dir: str, now: _dt.datetime = _dt.
 
 def mark_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every main-feed bar, with its open if it is the day's first row and its close if it is the last."""
-    rows = stg_btcusd(tables.minute_bars(spark, data_dir)).withColumn("date", utc_date("Timestamp_unix"))
-    rows = row_numbers(rows, ["date"], F.col("Timestamp_unix"), "first_rank")
-    rows = row_numbers(rows, ["date"], F.col("Timestamp_unix"), "last_rank", descending=True)
-    return rows.select("date", "Timestamp_unix", value_at_rank("first_rank", "Open").alias("open"), value_at_rank("last_rank", "Close").alias("close"))
+    rows = stg_btcusd(tables.minute_bars(spark, data_dir)).select("Timestamp_unix", "Open", "Close")
+    checkpoint_root(spark)  # checkpoint() needs the shared folder; it keeps the ids as they are
+    rows = rows.select(utc_date("Timestamp_unix").alias("date"), "*", F.monotonically_increasing_id().alias("id")).checkpoint()
+    time = F.coalesce("Timestamp_unix", F.lit(0))  # bars without a time are a day of their own
+    ends = rows.groupBy("date").agg(F.min_by("id", time).alias("first"), F.max_by("id", time).alias("last"))
+    rows = rows.alias("r").join(ends.alias("e"), F.col("r.date").eqNullSafe(F.col("e.date")))
+    return rows.select("r.date", "Timestamp_unix", F.when(F.col("id") == F.col("first"), F.col("Open")).alias("open"), F.when(F.col("id") == F.col("last"), F.col("Close")).alias("close"))
 
 
 # --- DuckDB SQL stating the results, used by the tests ------------------------

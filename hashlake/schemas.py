@@ -66,11 +66,14 @@ FX_RATES = (
     "change DOUBLE, changePercent DOUBLE, vwap DOUBLE"
 )
 FX_RATES_STORED = f"{FX_RATES}, created_at TIMESTAMP"
+OPERATING_MEASURES = ("hashrate_ehs", "btc_mined", "btc_held")
+OPERATING_METRICS = f"month_end DATE, symbol STRING, {_measures_ddl(OPERATING_MEASURES)}"
 
 # Landed snapshot tables carry the fetch date in front of the record's fields.
 INCOME_STATEMENT_FILES = f"fetch_date DATE, {INCOME_STATEMENT}"
 BALANCE_SHEET_FILES = f"fetch_date DATE, {BALANCE_SHEET}"
 FX_RATE_FILES = f"fetch_date DATE, {FX_RATES}"
+OPERATING_METRIC_FILES = f"fetch_date DATE, {OPERATING_METRICS}"
 
 
 def fields(ddl: str) -> list[tuple[str, str]]:

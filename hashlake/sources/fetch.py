@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import http.client
+import json
 import sys
 import urllib.error
 import urllib.parse
@@ -21,6 +22,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # The fetch runs in Python workers; shipping this module's functions by value
 # lets them run where hashlake itself is not installed.
@@ -31,6 +33,10 @@ RESPONSE_SCHEMA = (
 )
 
 
+def with_secrets(url: str, secrets: Mapping[str, str]) -> str:
+    return url + ("&" if "?" in url else "?") + urllib.parse.urlencode(secrets) if secrets else url
+
+
 def _fetch_one(url: str, timeout: float) -> tuple[int | None, str | None]:
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
@@ -66,9 +72,7 @@ def fetch_payloads(
             for endpoint, key, fetch_date, url in zip(pdf["endpoint"], pdf["key"], pdf["fetch_date"], pdf["url"]):
                 if url_template is not None:
                     url = url_template.format(endpoint=endpoint, key=key, fetch_date=str(fetch_date))
-                if secrets and url:
-                    url += ("&" if "?" in url else "?") + urllib.parse.urlencode(secrets)
-                status, body = _fetch_one(url, timeout) if url else (None, None)
+                status, body = _fetch_one(with_secrets(url, secrets), timeout) if url else (None, None)
                 rows.append((endpoint, key, fetch_date, _dt.datetime.now(_dt.timezone.utc), status, body))
             yield pd.DataFrame(rows, columns=["endpoint", "key", "fetch_date", "fetched_at", "status", "body"])
 
@@ -77,3 +81,64 @@ def fetch_payloads(
     if partitions:
         spread = spread.repartition(partitions, "endpoint", "key")
     return spread.mapInPandas(fetch, RESPONSE_SCHEMA)
+
+
+class Share(InputPartition):
+    """The requests of one task: endpoint, key and URL of each."""
+
+    def __init__(self, requests: list[tuple[str, str, str]]) -> None:
+        self.requests = requests
+
+
+class KeyedFetch(DataSource):
+    """Remote payloads as a table: ``endpoint``, ``key``, ``status`` and ``body``, one row for each key.
+
+    ::
+
+        spark.dataSource.register(KeyedFetch)
+        spark.read.format("keyed_fetch").option("endpoint", "income-statement").option("keys", "MARA,RIOT") \\
+            .option("url", "https://host/{endpoint}/{key}").option("secret_params", '{"apikey": "..."}').load()
+
+    Options:
+
+    - ``url`` with ``endpoint`` and ``keys`` (comma-separated), or ``requests``: a JSON array of [endpoint, key, URL]
+      for keys with addresses of their own;
+    - ``secret_params``: a JSON object of query parameters, added to each URL when it is called;
+    - ``partitions`` (8): how many tasks share the keys;
+    - ``timeout`` (30): seconds to wait for an answer.
+
+    A URL that can't be read gives a row without status and body, and the others go on.  URLs are in no column and no
+    error text.  For requests that come from a large table, use :func:`fetch_payloads`.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "keyed_fetch"
+
+    def schema(self) -> str:
+        return "endpoint STRING, key STRING, status INT, body STRING"
+
+    def reader(self, schema) -> DataSourceReader:
+        return KeyedFetchReader(self.options)
+
+
+class KeyedFetchReader(DataSourceReader):
+    def __init__(self, options: Mapping[str, str]) -> None:
+        self.shares, self.timeout = int(options.get("partitions", 8)), float(options.get("timeout", 30))
+        self.secrets = json.loads(options.get("secret_params", "{}"))
+        if "requests" in options:
+            self.requests = [tuple(r) for r in json.loads(options["requests"])]
+        elif {"url", "endpoint", "keys"} <= {o.lower() for o in options}:
+            endpoint, keys = options["endpoint"], [k.strip() for k in options["keys"].split(",") if k.strip()]
+            quoted = [urllib.parse.quote(k, safe="") for k in keys]
+            self.requests = [(endpoint, k, options["url"].format(endpoint=endpoint, key=q)) for k, q in zip(keys, quoted)]
+        else:
+            raise ValueError("keyed_fetch needs the option requests, or url, endpoint and keys")
+
+    def partitions(self) -> list[Share]:
+        shares = [Share(self.requests[i :: self.shares]) for i in range(min(self.shares, len(self.requests)))]
+        return shares or [Share([])]
+
+    def read(self, share: Share) -> Iterator[tuple[str, str, int | None, str | None]]:
+        for endpoint, key, url in share.requests:
+            yield endpoint, key, *_fetch_one(with_secrets(url, self.secrets), self.timeout)

@@ -38,3 +38,7 @@ def balance_sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_rate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fx_rate_files", schemas.FX_RATE_FILES)
+
+
+def miner_operating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "miner_operating_metrics", schemas.OPERATING_METRIC_FILES)

@@ -15,7 +15,7 @@ import pytest
 
 from hashlake.session import build_session
 
-PROJECT_TABLES = ("minute_bars", "api_responses", "income_statement_files", "balance_sheet_files", "fx_rate_files")
+PROJECT_TABLES = ("minute_bars", "api_responses", "income_statement_files", "balance_sheet_files", "fx_rate_files", "miner_operating_metrics")
 
 
 def data_root() -> str:

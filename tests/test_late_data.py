@@ -68,7 +68,8 @@ def test_snapshots_cut_by_position_keep_every_row(spark, tmp_path, parts):
 def test_bodies_are_one_json_value(spark):
     cases = {
         "[1] trailing": False, "[1][2]": False, "1,2": False, "NaN": False, "'a'": False, "": False, "[1": False, None: False,
-        '[{"a":1,"a":2}]': True, '"text"': True, '{"hashrates":[]}': True, "null": True,
+        "[1]] x": False, '[{"a":1}]]': False, '{"hashrates":[]}] junk': False, "[1]],[2": False, '1,"x"': False, " ": False,
+        '[{"a":1,"a":2}]': True, " [1]\n": True, '"text"': True, '{"hashrates":[]}': True, "null": True,
     }
     df = accept_repeated_members(spark.createDataFrame([(x,) for x in cases], "body string"))
     assert {r[0]: r[1] for r in df.select("body", parsed_body("body").isNotNull()).collect()} == cases
