@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ SLOTS = {
 # Word ends: all but letters, digits and the marks inside numbers.
 BREAK = r"[^\p{L}\p{N}\x01\x02.,:]+|[.,:](?!\p{N})|(?<!\p{N})[.,:]"
 WINDOW = 8
-# An index of so many windows is sent to every executor; a larger one is joined by its hashes.
-SENT_WINDOWS = 1_000_000
+# Different ordinary words, those that fill no slot, that a window and a whole match must hold.
+WINDOW_WORDS, MATCH_WORDS = 3, 5
+# Bytes of benchmark text whose windows every executor gets at a time.
+BENCHMARK_BYTES = 1_000_000
 
 
 def template_words(text: Column) -> Column:
@@ -78,13 +82,18 @@ def windows(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.select(key, F.explode(F.transform(read, cut)[0]).alias("w")).select(key, "w.*")
 
 
-def short_leaks(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame | None:
-    """``doc_id``, ``item_id`` and ``first_word`` of the items under ``size`` words that documents hold word for word;
-    None without such items."""
-    words = F.transform(template_words(F.coalesce("text", F.lit(""))), as_word)
-    items = benchmark.select("item_id", words.alias("words")).where(F.size("words").between(1, size - 1))
-    items = items.select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("hash"))
-    lengths = {r.n: r["count"] for r in items.groupBy("n").count().collect()}
+def exact_leaks(docs: DataFrame, items: DataFrame, size: int) -> DataFrame | None:
+    """``doc_id``, ``item_id`` and ``first_word`` of ``items`` (``item_id``, ``all`` words) that documents hold word for
+    word; None without items.
+
+    An item is cut into pieces of ``size`` words, the last ending with the item; all must stand at their places.
+    """
+    n = F.least(F.size("all"), F.lit(size))
+    starts = F.array_distinct(F.concat(F.sequence(F.lit(0), F.size("all") - n, n), F.array(F.size("all") - n)))
+    items = items.where(F.size("all") > 0).select("item_id", F.transform("all", as_word).alias("all"))
+    pieces = items.select("item_id", "all", n.alias("n"), F.size(starts).alias("pieces"), F.explode(starts).alias("item_place"))
+    pieces = pieces.select("item_id", "n", "pieces", "item_place", F.xxhash64(F.slice("all", F.col("item_place") + 1, F.col("n"))).alias("hash"))
+    lengths = [r.n for r in pieces.select("n").distinct().collect()]  # up to ``size`` of them
     if not lengths:
         return None
 
@@ -92,10 +101,11 @@ def short_leaks(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame |
         starts = F.when(F.size(w) >= n, F.sequence(F.lit(0), F.size(w) - n)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"), F.xxhash64(F.slice(w, i + 1, n)).alias("hash"), i.alias("place")))
 
+    words = F.transform(template_words(F.coalesce("text", F.lit(""))), as_word)
     every = F.transform(F.array(words), lambda w: F.concat(*(runs(w, n) for n in sorted(lengths))))[0]
-    items = F.broadcast(items) if sum(lengths.values()) <= SENT_WINDOWS else items
-    met = docs.select("doc_id", F.explode(every).alias("run")).select("doc_id", "run.*").join(items, ["n", "hash"])
-    return met.groupBy("doc_id", "item_id").agg(F.min("place").alias("first_word"))
+    met = docs.select("doc_id", F.explode(every).alias("run")).select("doc_id", "run.*").join(F.broadcast(pieces), ["n", "hash"])
+    whole = met.groupBy("doc_id", "item_id", "pieces", (F.col("place") - F.col("item_place")).alias("first_word")).agg(F.count_distinct("item_place").alias("found"))
+    return whole.where("found = pieces").groupBy("doc_id", "item_id").agg(F.min("first_word").alias("first_word"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_words: int = 13, consistent: float = 0.8) -> DataFrame:
@@ -113,26 +123,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_
     A name may also start a sentence.  There, a document's capitalised word is taken for a name unless the items have
     it in small letters; what an item has there matches both a name and the word itself.
 
-    Items under ``size`` words are too short for templates and count only word for word, as one window.  Null or empty
-    texts on either side match nothing.  Repeated items are reported
-    under each of their ids; repeated documents count once for each ``doc_id``.
+    Lists of numbers or names all fit one template, so only windows with ``WINDOW_WORDS`` different ordinary words are
+    joined, and a match needs ``MATCH_WORDS`` of them.  Items that can't have so many, and those under ``size`` words,
+    count only word for word, as one window.
+
+    Null or empty texts on either side match nothing.  Repeated items are reported under each of their ids; repeated
+    documents count once for each ``doc_id``.  A large benchmark is dealt with in blocks of ``BENCHMARK_BYTES``, each
+    with a pass over the documents.
     """
+    blocks = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return reduce(DataFrame.unionByName, (leaks_of_block(docs, benchmark.where(block == i), size, least_words, consistent) for i in range(blocks)))
+
+
+def leaks_of_block(docs: DataFrame, benchmark: DataFrame, size: int, least_words: int, consistent: float) -> DataFrame:
+    """``find_leaks`` for as many items as every task can hold."""
     items = item_windows(benchmark, size)
     small = benchmark.select(F.explode(template_words(F.col("text"))).alias("word")).where(~F.startswith("word", F.lit("\x01")))
     common = [r.word for r in small.distinct().collect()]
-    items = windows(items.select(F.struct("item_id", "item_place").alias("item"), "words"), "item", size).select("item.*", "hash", F.col("slots").alias("item_slots"))
-    total = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
-    if items.count() <= SENT_WINDOWS:
-        items = F.broadcast(items)
-    met = windows(document_words(docs, common), "doc_id", size).join(items, "hash").drop("hash")
+    ordinary = F.array_distinct(F.filter("words", lambda w: ~F.startswith(w, F.lit("\x01"))))
+    items = items.withColumn("plain", ordinary).where(F.size("plain") >= WINDOW_WORDS)
+    items = windows(items.select(F.struct("item_id", "item_place", "plain").alias("item"), "words"), "item", size).select("item.*", "hash", F.col("slots").alias("item_slots"))
+    words_held = F.size(F.array_distinct(F.flatten(F.collect_set("plain"))))
+    total = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"), words_held.alias("held")).where(F.col("held") >= MATCH_WORDS).drop("held")
+    total = F.broadcast(total)
+    items = items.join(total.select("item_id"), "item_id", "left_semi")
+    met = windows(document_words(docs, common), "doc_id", size).join(F.broadcast(items), "hash").drop("hash")
     old, new = (F.coalesce(c, F.array().cast("array<string>")) for c in ("item_slots", "slots"))
     values = F.filter(F.zip_with(old, new, lambda old, new: F.struct(old.alias("old"), new.alias("new"))), lambda v: v["old"].isNotNull())
     # Windows that lie equally far apart on both sides belong to one copy of the item.
     copies = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set("item_place").alias("places"), F.min("place").alias("first_word"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")
+        F.collect_set("item_place").alias("places"), F.min("place").alias("first_word"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"),
+        F.array_distinct(F.flatten(F.collect_set("plain"))).alias("plain"),
     )
     changed = F.exists("values", lambda v: v["old"] != v["new"])
-    copy = F.struct((-F.size("places")).alias("rank"), changed.alias("changed"), "first_word", "places", "values")
+    copy = F.struct((-F.size("places")).alias("rank"), changed.alias("changed"), "first_word", "places", "values", "plain")
     found = copies.groupBy("doc_id", "item_id").agg(F.array_sort(F.collect_list(copy)).alias("copies")).join(total, "item_id")
     needed = F.least(F.col("windows"), F.lit(least_words - size + 1))
     # Few pairs share so many windows; only their slots are compared.
@@ -144,19 +169,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_
     def joined(one: Column, other: Column) -> Column:
         return F.struct(
             F.least(one["first_word"], other["first_word"]).alias("first_word"), F.array_union(one["places"], other["places"]).alias("places"),
-            F.array_union(one["values"], other["values"]).alias("values"),
+            F.array_union(one["values"], other["values"]).alias("values"), F.array_union(one["plain"], other["plain"]).alias("plain"),
         )
 
     def add(one: Column, other: Column) -> Column:
-        return F.when((F.size(one["places"]) < needed) & agree(F.array_union(one["values"], other["values"])), joined(one, other)).otherwise(one)
+        return F.when(((F.size(one["places"]) < needed) | (F.size(one["plain"]) < MATCH_WORDS)) & agree(F.array_union(one["values"], other["values"])), joined(one, other)).otherwise(one)
 
-    nothing = F.struct(F.lit(None).cast("int").alias("first_word"), F.array().cast("array<int>").alias("places"), F.filter(F.col("copies")[0]["values"], lambda v: F.lit(False)).alias("values"))
+    nothing = F.struct(F.lit(None).cast("int").alias("first_word"), F.array().cast("array<int>").alias("places"), F.filter(F.col("copies")[0]["values"], lambda v: F.lit(False)).alias("values"), F.array().cast("array<string>").alias("plain"))
     ways = F.array(F.aggregate("copies", nothing, add), F.aggregate("copies", nothing, joined))
-    found = found.withColumn("way", F.get(F.filter(ways, lambda w: (F.size(w["places"]) >= needed) & agree(w["values"])), F.lit(0))).where("way is not null")
+    found = found.withColumn("way", F.get(F.filter(ways, lambda w: (F.size(w["places"]) >= needed) & (F.size(w["plain"]) >= MATCH_WORDS) & agree(w["values"])), F.lit(0))).where("way is not null")
     shared = F.size("way.places").cast("long")
     changed = F.exists("way.values", lambda v: v["old"] != v["new"])
     found = found.select("doc_id", "item_id", shared.alias("shared_windows"), (shared / F.col("windows")).alias("coverage"), "way.first_word", changed.alias("changed"))
-    short = short_leaks(docs, benchmark, size)
+    rest = benchmark.select("item_id", template_words(F.coalesce("text", F.lit(""))).alias("all")).join(total.select("item_id"), "item_id", "left_anti")
+    short = exact_leaks(docs, rest, size)
     if short is None:
         return found
     return found.unionByName(short.select("*", F.lit(1).cast("long").alias("shared_windows"), F.lit(1.0).alias("coverage"), F.lit(False).alias("changed")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterator
 from graphlib import CycleError, TopologicalSorter
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HALF_CHARACTER = re.compile("[\ud800-\udfff]")
 REFERENCE = re.compile(r"\$\{([^}]+)\}")
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
@@ -45,17 +47,37 @@ def member_faults(value: dict, schema: dict, within: str = "", closed: bool = Tr
     return faults
 
 
+def number(text: str) -> float:
+    value = float(text)
+    if math.isinf(value):
+        raise OverflowError
+    return value
+
+
+def no_number(text: str) -> None:
+    raise ValueError(f"{text} is not JSON")
+
+
 def argument_faults(name: str, arguments: str | None, schemas: dict[str, dict]) -> tuple[object, list[str]]:
-    """The parsed arguments, and how they break the tool's schema."""
+    """The parsed arguments, and how they break the tool's schema.  Arguments that can't be read stay a text."""
     try:
-        value = json.loads(arguments or "")
+        value = json.loads(arguments or "", parse_float=number, parse_constant=no_number)
+        canonical(value)
+        return checked_arguments(name, value, schemas)
+    except OverflowError:
+        return arguments, ["arguments hold a number that is too large"]
     except ValueError:
         return arguments, ["arguments are not JSON"]
+    except RecursionError:
+        return arguments, ["arguments are nested too deeply"]
+
+
+def checked_arguments(name: str, value: object, schemas: dict[str, dict]) -> tuple[object, list[str]]:
     if name not in schemas:
         return value, ["unknown tool"]
     if not isinstance(value, dict):
         return value, ["arguments are not an object"]
-    return value, sorted(member_faults(value, schemas[name]))
+    return value, sorted(map(writable, member_faults(value, schemas[name])))
 
 
 def call_order(calls: list[dict]) -> tuple[list[int], bool]:
@@ -76,9 +98,14 @@ def call_order(calls: list[dict]) -> tuple[list[int], bool]:
     return order, True
 
 
+def writable(text: str) -> str:
+    """A text with halves of characters, which cut texts end in, written as escapes."""
+    return HALF_CHARACTER.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys and no spaces, so that equal values give equal texts."""
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    return writable(json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":")))
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:

@@ -103,20 +103,24 @@ def segments(scores: list[tuple[int, float]], gap: float = GAP) -> list[tuple[fl
     ``scores`` holds the places and scores of words that add to a run, in order; every other word takes ``gap``.  A
     run is maximal when no longer run around it has a higher sum and none of its own beginnings or ends takes away.
     """
-    runs: list[tuple[float, float, int, int]] = []  # sums before and after the run, first and last word
+    # Sums before and after the run, first and last word, and place of the nearest earlier run that starts lower.
+    runs: list[tuple[float, float, int, int, int]] = []
     total, last = 0.0, -1
     for place, score in scores:
         total -= gap * (place - last - 1)
         before, total, first, last = total, total + score, place, place
-        while runs:
-            # The nearest earlier run that starts lower; runs in between start higher and stay as they are.
-            k = next((i for i in range(len(runs) - 1, -1, -1) if runs[i][0] < before), None)
-            if k is None or runs[k][1] >= total:
+        k = len(runs) - 1
+        while True:
+            # Runs passed over on the way start higher and stay as they are.
+            while k >= 0 and runs[k][0] >= before:
+                k = runs[k][4]
+            if k < 0 or runs[k][1] >= total:
                 break
-            before, first = runs[k][0], runs[k][2]
+            before, _, first, _, lower = runs[k]
             del runs[k:]
-        runs.append((before, total, first, place))
-    return [(after - before, first, end) for before, after, first, end in runs]
+            k = lower
+        runs.append((before, total, first, place, k))
+    return [(after - before, first, end) for before, after, first, end, _ in runs]
 
 
 def passages(text: str, lexicon: Lexicon, at_most: float = 1.0) -> tuple[int, list[tuple[float, int, int]]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -138,6 +139,28 @@ def test_toxic_words_of_a_small_language_count(spark):
 
 def test_segments_are_maximal():
     assert segments([(0, 1.0), (2, 1.0), (50, 3.0)], gap=0.5) == [(1.5, 0, 2), (3.0, 50, 50)]
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [(i, rng.randint(1, 9)) for i in range(30) if rng.random() < 0.4]
+        values = [dict(scores).get(i, -2) for i in range(30)]
+
+        def best(low, high):  # the highest sum, the shortest and first of equal ones, and then what lies beside it
+            runs = [(-sum(values[a:b]), b - a, a, b) for a in range(low, high) for b in range(a + 1, high + 1)]
+            if not runs or (top := min(runs))[0] >= 0:
+                return []
+            return [*best(low, top[2]), (-top[0], top[2], top[3] - 1), *best(top[3], high)]
+
+        assert segments(scores, gap=2) == best(0, 30)
+
+
+def test_segments_take_time_by_their_number():
+    seconds = []
+    for n in (20_000, 40_000):
+        scores = [(i * (2 + i // 100), 1.0) for i in range(n)]  # every hit is a run of its own
+        began = time.process_time()
+        assert len(segments(scores, gap=1.0)) == n
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 3 * seconds[0] + 0.05
 
 
 def test_license_places_and_labels(spark):
@@ -196,6 +219,16 @@ def test_names_at_sentence_starts_may_change(spark):
     assert all(r.coverage == 1 for r in got)
 
 
+def test_lists_are_no_leaks_of_other_lists(spark):
+    sort = "Sort these numbers: 5 3 8 1 9 2 7 4 6 12 11 15 13"
+    team = "Anna Bauer, Tom Fischer, Lena Wolf, Paul Koch, Nina Berg, Karl Lang, Ida Roth"
+    items = spark.createDataFrame([(7, sort), (8, team)], "item_id long, text string")
+    rain = "Rainfall by month: 4 8 2 6 9 12 14 11 7 5 3 2 1 8 9 4 5 6"
+    texts = [rain, "Players: Max Kern, Eva Busch, Jan Haas, Mia Vogel, Tim Frank, Lea Otto, Ben Graf", f"Task. {sort}!", f"We met {team}.", sort.replace("12", "10")]
+    got = find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(2, 7, False), (3, 8, False)} and len(got) == 2
+
+
 def test_short_questions_are_found_word_for_word(spark):
     items = spark.createDataFrame([(7, "Who wrote Faust?"), (8, "What is 7 + 5?"), (9, "?")], "item_id long, text string")
     texts = [*ODD, "Quiz: who wrote FAUST, and when?", "what is 7 + 6? What is 7 + 5? What is 7 + 5?", "Who wrote Emma?"]
@@ -223,6 +256,22 @@ def test_calls_are_linked_in_order(spark):
     assert sorted(got) == [0, 3]
 
 
+def test_arguments_that_are_no_plain_json(spark):
+    texts = ['{"of":"\\ud83d"}', '{"\\udc00":1}', "[" * 50_000 + "]" * 50_000, '{"of":' + "[" * 900 + "]" * 900 + "}", '{"of":NaN}', '{"of":1e999}', "", None, '{"of":1' + "0" * 5000 + "}"]
+    rows = [(1, i, "assistant", None, [("a", "sum", t)], None) for i, t in enumerate(texts)]
+    rows += [(2, 0, None, None, None, None)] * 3 + [(None, None, "tool", None, None, None)]
+    kind = "conv_id long, turn long, role string, text string, calls array<struct<id: string, name: string, arguments: string>>, call_id string"
+    messages = spark.createDataFrame(rows, kind).withColumn("json", F.lit("clash"))
+    got = link_tool_calls(messages, {"sum": {"properties": {"of": {"type": "string"}}}}).collect()
+    no_constant = lambda x: pytest.fail(f"{x} in {rows}")
+    told = {r.turn: (json.loads(r.json, parse_constant=no_constant), r.faults) for r in got if r.conv_id == 1}
+    assert told[0][0]["calls"][0]["arguments"] == {"of": "\ud83d"} and told[0][1] == ["a: no result"]
+    assert told[1][1][0] == "a: \\udc00 is unknown"
+    assert all(told[i][0]["calls"][0]["arguments"] == texts[i] for i in (2, 4, 5, 6, 7, 8))
+    assert [told[i][1][0] for i in (2, 4, 5)] == ["a: arguments are nested too deeply", "a: arguments are not JSON", "a: arguments hold a number that is too large"]
+    assert len(got) == len(texts) + 2 and link_tool_calls(messages.limit(0), {}).count() == 0
+
+
 def test_arguments_are_checked_in_depth():
     kinds = {"unit": {"enum": ["m", "ft"]}, "note": {"type": ["string", "null"]}, "at": {"type": "object", "required": ["x"], "properties": {"x": {"type": "number"}}}}
     schemas = {"go": {"properties": kinds | {"tags": {"type": "array", "items": {"type": "string"}}}}}
