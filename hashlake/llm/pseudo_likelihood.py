@@ -3,182 +3,170 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hashlake.llm.common import table
+from hashlake.llm.common import store, table
 
-# Words are known by a hash of so many bits.
-BITS = 18
-# Classes that the network tells apart: one for the text's edge, one for each of the most frequent words, and the
-# others by the power of two of their frequency.
-FREQUENT = 39
-CLASSES = 64
-# Neighbours that it sees, by distance from the hidden word.
-SIDES = (-2, -1, 1, 2)
-HIDDEN = 16
-BATCH = 4096
+# Bytes of text that a task holds at a time.
+BLOCK_BYTES = 16_000_000
+# Counts are told apart by half powers of two, in so many bits each: those of the word, of its left and right
+# neighbour, and of the word beside each of them.
+BITS = 7
+# The network is trained on whole powers: all levels but for their last bit.
+COARSE = sum(((1 << BITS) - 2) << (BITS * k) for k in range(5))
+HIDDEN, STEPS, RATE = 8, 100, 0.05
+EDGE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    words = (text or "").lower().split()
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) >> 64 - BITS for w in words), np.int64, len(words))
+    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Class of each word hash, and the log of its share of all words of its class."""
+def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = (left ^ (left >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + right
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x5851F42D4C957F2D)
 
-    classes: np.ndarray
-    shares: np.ndarray
 
-    @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        level = np.minimum(np.log2(counts + 1.0).astype(np.int64), CLASSES - FREQUENT - 2)
-        classes = FREQUENT + 1 + level
-        top = np.argsort(-counts, kind="stable")[:FREQUENT]
-        top = top[counts[top] > 0]
-        classes[top] = 1 + np.arange(len(top))
-        totals = np.bincount(classes, counts + 0.5, CLASSES)
-        return cls(classes, np.log((counts + 0.5) / totals[classes]))
+def text_units(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text, hashes of all words with an edge before, between and behind the texts, and of all pairs of
+    neighbours."""
+    words = [word_hashes(t) for t in texts]
+    line = np.concatenate([[EDGE], *(part for w in words for part in (w, [EDGE]))]).astype(np.uint64)
+    return np.array([len(w) for w in words], np.int64), line, pair_hashes(line[:-1], line[1:])
 
 
-class WindowNetwork:
-    """Predicts a word's class from the classes on both of its sides, through one hidden layer."""
-
-    def __init__(self, values: np.ndarray | None = None, seed: int = 5) -> None:
-        shapes = ((len(SIDES), CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-        sizes = [int(np.prod(s)) for s in shapes]
-        if values is None:
-            values = np.random.default_rng(seed).normal(0, 0.3, sum(sizes))
-        self.values = np.array(values, np.float32)
-        self.seen, self.into, self.out, self.base = (v.reshape(s) for v, s in zip(np.split(self.values, np.cumsum(sizes)[:-1]), shapes))
-        self.slopes = np.full(len(self.values), 1e-4, np.float32)
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, and log-probabilities of all classes."""
-        hidden = np.tanh(sum(self.seen[k][around[k]] for k in range(len(SIDES))) + self.into)
-        scores = hidden @ self.out + self.base
-        scores -= scores.max(1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-    def learn(self, around: np.ndarray, word: np.ndarray, rate: float = 0.05) -> None:
-        """One step against the gradient, each value by the root of its squared slopes so far."""
-        hidden, log_chance = self.forward(around)
-        error = np.exp(log_chance)
-        error[np.arange(len(word)), word] -= 1
-        error /= len(word)
-        back = error @ self.out.T * (1 - hidden**2)
-        kinds = np.arange(CLASSES)[:, None]
-        seen = [(kinds == side).astype(np.float32) @ back for side in around]
-        slope = np.concatenate([*(s.ravel() for s in seen), back.sum(0), (hidden.T @ error).ravel(), error.sum(0)])
-        self.slopes += slope**2
-        self.values -= rate * slope / np.sqrt(self.slopes)
-
-
-def neighbours(classes: np.ndarray) -> np.ndarray:
-    """Classes at each of ``SIDES`` for every word; 0 beyond the text's edges."""
-    padded = np.pad(classes, 2)
-    return np.stack([padded[2 + k : 2 + k + len(classes)] for k in SIDES])
-
-
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How often each word hash stands in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BITS, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, word_hashes(text), 1)
-        parts = np.split(total, 16)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(16), pa.int32()), "data": pa.array([p.tobytes() for p in parts], pa.binary())})
+def level(counts: np.ndarray) -> np.ndarray:
+    return np.rint(2 * np.log2(counts + 1.0)).astype(np.int64)
 
-    parts = _sums(docs.select("text").mapInArrow(count, "part int, data binary"), np.int64)
-    return np.frombuffer(b"".join(parts[k] for k in sorted(parts)), np.int64) if parts else np.zeros(1 << BITS, np.int64)
 
+def counts_of(levels: np.ndarray) -> np.ndarray:
+    return 2 ** (levels / 2) - 1
 
-def _sums(rows: DataFrame, kind: type) -> dict[int, bytes]:
-    """Sum of the arrays in ``data`` for each ``part``; as many as there are parts, whatever the number of rows."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(data, kind)
-        for part, total in sums.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "data": pa.array([total.tobytes()], pa.binary())})
+def context_cells(line: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """A number for each word of ``line`` that holds the levels of its five counts, from those of all words and pairs.
 
-    return {r.part: bytes(r.data) for r in rows.repartition("part").mapInArrow(add, "part int, data binary").collect()}
+    Its own occurrence is left out of its pairs.
+    """
+    single, double = level(words), level(pairs - 1)
+    word = (line != EDGE).nonzero()[0]
+    cell = single[word]
+    for part in (single[word - 1], single[word + 1], double[word - 1], double[word]):
+        cell = (cell << BITS) | part
+    return cell
 
 
-def train(docs: DataFrame, words: Vocabulary) -> WindowNetwork:
-    """One pass over all documents: every task trains a copy of the same first network on its share, and the copies
-    are averaged by the words they saw."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+class WindowNetwork:
+    """Predicts a hidden word from the words on both of its sides.
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen, waiting, ready = WindowNetwork(), 0, [], 0
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                classes = shared.value.classes[word_hashes(text)]
-                if len(classes):
-                    waiting.append(np.vstack([neighbours(classes), classes]))
-                    ready += len(classes)
-                if ready >= BATCH:
-                    window = np.hstack(waiting)
-                    for at in range(0, window.shape[1], BATCH):
-                        network.learn(window[:-1, at : at + BATCH], window[-1, at : at + BATCH])
-                    seen, waiting, ready = seen + ready, [], 0
-        if waiting:
-            window = np.hstack(waiting)
-            network.learn(window[:-1], window[-1])
-            seen += ready
-        # Copies meet in a few groups first, so that the last sum stays small.
-        data = np.append(network.values.astype(float) * seen, seen)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([seen % 16], pa.int32()), "data": pa.array([data.tobytes()], pa.binary())})
-
-    total = sum(np.frombuffer(x) for x in _sums(docs.select("text").mapInArrow(learn, "part int, data binary"), float).values())
-    return WindowNetwork(total[:-1] / total[-1]) if np.ndim(total) and total[-1] else WindowNetwork()
-
-
-def text_score(text: str | None, words: Vocabulary, network: WindowNetwork) -> tuple[int, float]:
-    """Number of words, and the sum of each word's log-probability given its neighbours."""
-    hashes, total = word_hashes(text), 0.0
-    classes = words.classes[hashes]
-    around = neighbours(classes)
-    for at in range(0, len(hashes), BATCH):
-        part = slice(at, at + BATCH)
-        _, log_chance = network.forward(around[:, part])
-        total += float(log_chance[np.arange(log_chance.shape[0]), classes[part]].sum())
-    return len(hashes), total + float(words.shares[hashes].sum())
+    The word's chance is a mixture of its share after its left neighbour, its share before its right neighbour and its
+    share of all words.  How far each is trusted depends on the neighbours: a layer of hidden units turns their
+    frequencies into weights that add up to one.
+    """
+
+    def __init__(self, total: int, seed: int = 5) -> None:
+        draws = np.random.default_rng(seed)
+        self.total = max(total, 1)
+        self.values = [draws.normal(0, 0.3, (2, HIDDEN)), np.zeros(HIDDEN), draws.normal(0, 0.3, (HIDDEN, 3)), np.zeros(3)]
+
+    def read(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours' frequencies as inputs, and the word's three shares."""
+        levels = np.stack([(cells >> (BITS * k)) & ((1 << BITS) - 1) for k in (4, 3, 2, 1, 0)])
+        own, left, right, after, before = counts_of(levels)
+        shares = [after / np.maximum(left - 1, 1), before / np.maximum(right - 1, 1), np.maximum(own, 1) / self.total]
+        return levels[1:3].T / 20 - 1, np.minimum(np.stack(shares, 1), 1)
+
+    def forward(self, cells: np.ndarray) -> tuple[np.ndarray, ...]:
+        inputs, shares = self.read(cells)
+        into, base, out, bias = self.values
+        hidden = np.tanh(inputs @ into + base)
+        trust = np.exp(hidden @ out + bias)
+        trust /= trust.sum(1, keepdims=True)
+        return inputs, shares, hidden, trust, (trust * shares).sum(1)
+
+    def log_chance(self, cells: np.ndarray) -> np.ndarray:
+        return np.log(self.forward(cells)[-1])
+
+    def train(self, cells: np.ndarray, times: np.ndarray) -> None:
+        """Steps against the gradient over all words, which stand in cells with the ``times`` of each."""
+        portion = (times / max(times.sum(), 1))[:, None]
+        mean, square = ([np.zeros_like(v) for v in self.values] for _ in range(2))
+        for step in range(1, STEPS + 1):
+            inputs, shares, hidden, trust, chance = self.forward(cells)
+            error = portion * (trust - trust * shares / chance[:, None])
+            back = error @ self.values[2].T * (1 - hidden**2)
+            for i, slope in enumerate((inputs.T @ back, back.sum(0), hidden.T @ error, error.sum(0))):
+                mean[i] += 0.1 * (slope - mean[i])
+                square[i] += 0.01 * (slope**2 - square[i])
+                self.values[i] = self.values[i] - RATE * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-9)
+
+
+def read_contexts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``cells`` (see ``context_cells``) of every document, counted over all documents.
+
+    Documents are dealt to blocks.  A block sends each of its words and pairs once, with its count, and gets back the
+    totals of those that other blocks hold as well; it knows the rest itself.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 + size // BLOCK_BYTES)).alias("block")
+    source = docs.select(block, "doc_id", "text")
+
+    def count(rows: pa.Table) -> pa.Table:
+        _, line, pairs = text_units(rows.column("text").to_pylist())
+        units, times = np.unique(np.concatenate([line[1:], pairs]), return_counts=True)  # an edge for each text
+        return pa.table({"block": pa.array(np.full(len(units), rows.column("block")[0].as_py())), "unit": units.view(np.int64), "n": times})
+
+    own = source.groupBy("block").applyInArrow(count, "block long, unit long, n long")
+    # A unit has a row for each block that holds it.
+    totals = own.withColumn("total", F.sum("n").over(Window.partitionBy("unit"))).where("total > n").select("block", "unit", "total")
+
+    def look_up(known: pa.Table, rows: pa.Table) -> pa.Table:
+        sizes, line, pairs = text_units(rows.column("text").to_pylist())
+        units, place, times = np.unique(np.concatenate([line[1:], pairs]), return_inverse=True, return_counts=True)
+        times[np.searchsorted(units, known.column("unit").to_numpy().view(np.uint64))] = known.column("total").to_numpy()
+        words, pairs = np.split(times[place], 2)
+        cells = context_cells(line, np.r_[words[-1], words], pairs)  # the first edge is like the last
+        offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+        return pa.table({"doc_id": rows.column("doc_id"), "cells": pa.ListArray.from_arrays(offsets, pa.array(cells))})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return totals.groupBy("block").cogroup(source.groupBy("block")).applyInArrow(look_up, f"doc_id {kind}, cells array<long>")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``per_word`` (their quotient) of every document.
 
-    Each word is hidden in turn and predicted from two words on both sides, by a network trained on the same
-    documents; a word's probability is that of its class times its share of the class.  Null and empty texts have no
-    words, a sum of 0 and no mean.
+    Each word is hidden in turn and predicted from the words on both sides.  What is known of words and their
+    neighbours is counted over all documents, however many words there are, and leaves the hidden word itself out: a
+    phrase that stands nowhere else is unlikely, one that other documents share is likely.  Only the counts of equal
+    contexts reach the driver, where the network is trained on all of them; their number is bounded by the levels.
+
+    Null and empty texts have no words, a sum of 0 and no mean.  Repeated rows are scored each by itself, as documents
+    that occur twice.  An empty table gives an empty result, and other columns are ignored.
     """
-    words = Vocabulary.of(count_words(docs))
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast((words, train(docs, words).values))
-    source = docs.select("doc_id", "text")
-    schema = source.drop("text").withColumns({"n_words": F.lit(0).cast("long"), "log_likelihood": F.lit(0.0)}).schema
+    read = store(read_contexts(docs.select("doc_id", "text")), "word-contexts")
+    found = read.select(F.explode("cells").alias("cell")).groupBy(F.col("cell").bitwiseAND(COARSE).alias("cell")).agg(F.count(F.lit(1)).alias("times")).toArrow()
+    cells, times = (found.column(c).to_numpy() for c in ("cell", "times"))
+    network = WindowNetwork(int(times.sum()))
+    network.train(cells, times)
+    model = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = model.value
-        network = WindowNetwork(values)
         for batch in batches:
-            each = [text_score(x, known, network) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in each], pa.int64()), pa.array([s for _, s in each], pa.float64())], names=schema.names)
-
-    scored = source.mapInArrow(score, schema)
+            sizes = np.diff(batch.column("cells").offsets.to_numpy()).astype(np.int64)
+            kinds, place = np.unique(batch.column("cells").flatten().to_numpy(), return_inverse=True)
+            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), model.value.log_chance(kinds)[place], len(sizes))
+            columns = [batch.column("doc_id"), pa.array(sizes), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "log_likelihood"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = read.mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
     return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
 
 

@@ -1,4 +1,4 @@
-"""Ranked search, hard negatives and passage removal against brute force.  All rows are made up for the tests."""
+"""Ranked search, hard negatives, passage removal and pseudo-likelihood against brute force.  All rows are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from hashlake.llm import hard_negatives, lexical_search, repeated_passages
+from hashlake.llm import hard_negatives, lexical_search, pseudo_likelihood, repeated_passages
 from tests.llm.test_text_operators import ODD, documents
 
 
@@ -105,3 +106,43 @@ def test_repeats_match_brute_force(spark, monkeypatch):
     assert repeated_passages.cut_repeats(docs.limit(0)).count() == 0
     short = {r.doc_id: bytes(r.kept) for r in repeated_passages.cut_repeats(docs.where("doc_id >= 8"), length=9).collect()}
     assert short == {i + 8: x[3] for i, x in enumerate(without_repeats(texts[8:], 9))}
+
+
+def test_pseudo_likelihood_matches_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "BLOCK_BYTES", 2_000)  # so that totals come from many blocks
+    networks, train = [], pseudo_likelihood.WindowNetwork.train
+    monkeypatch.setattr(pseudo_likelihood.WindowNetwork, "train", lambda self, *a: (train(self, *a), networks.append(self)))
+    rng = random.Random(9)
+    texts = [*ODD, *(" ".join(rng.choices([f"w{n}" for n in range(40)], k=rng.randint(1, 60))) for _ in range(150))]
+    texts += texts[-3:]
+    lines = [["", *(t or "").lower().split(), ""] for t in texts]
+    words = Counter(w for line in lines for w in line[1:])
+    pairs = Counter(p for line in lines for p in zip(line, line[1:]))
+    docs = documents(spark, texts).withColumn("cells", F.lit(0))
+    got = {r.doc_id: r for r in pseudo_likelihood.score_documents(docs).collect()}
+    into, base, out, bias = networks[0].values
+    step = lambda n: round(2 * math.log2(n + 1))
+    near = lambda n: 2 ** (step(n) / 2) - 1  # counts are kept by half powers of two
+    for i, line in enumerate(lines):
+        total = 0.0
+        for left, word, right in zip(line, line[1:], line[2:]):
+            shares = [near(pairs[left, word] - 1) / max(near(words[left]) - 1, 1), near(pairs[word, right] - 1) / max(near(words[right]) - 1, 1), near(words[word]) / networks[0].total]
+            hidden = [math.tanh(sum((step(words[w]) / 20 - 1) * into[k][h] for k, w in enumerate((left, right))) + base[h]) for h in range(len(base))]
+            trust = [math.exp(sum(x * out[h][k] for h, x in enumerate(hidden)) + bias[k]) for k in range(3)]
+            total += math.log(sum(t * min(s, 1) for t, s in zip(trust, shares)) / sum(trust))
+        assert got[i].n_words == len(line) - 2 and got[i].log_likelihood == pytest.approx(total, rel=1e-9, abs=1e-9)
+        assert got[i].per_word == (pytest.approx(total / (len(line) - 2)) if len(line) > 2 else None)
+    assert pseudo_likelihood.score_documents(docs.limit(0)).count() == 0
+
+
+def test_words_of_equal_frequency_are_told_apart(spark):
+    usual = ["the cat drinks milk at night"] * 50 + ["the dog guards sheep at night"] * 50
+    got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_documents(documents(spark, [*usual, "the cat guards milk at night"])).collect()}
+    assert got[0] > got[100] + 1 and got[50] > got[100] + 1
+
+
+def test_documents_that_occur_twice_are_likelier(spark):
+    rng = random.Random(10)
+    texts = [" ".join(rng.choices([f"w{n}" for n in range(500)], k=60)) for _ in range(200)]
+    got = {r.doc_id: r.per_word for r in pseudo_likelihood.score_documents(documents(spark, [*texts, *texts[:20]])).collect()}
+    assert min(got[i] for i in range(20)) > max(got[i] for i in range(20, 200))
