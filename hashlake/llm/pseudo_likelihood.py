@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashlake.llm.common import store, table
@@ -107,29 +107,50 @@ class WindowNetwork:
                 self.values[i] = self.values[i] - RATE * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-9)
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, all their second bytes, and so on: small ones then compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
 def read_contexts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``cells`` (see ``context_cells``) of every document, counted over all documents.
 
-    Documents are dealt to blocks.  A block sends each of its words and pairs once, with its count, and gets back the
-    totals of those that other blocks hold as well; it knows the rest itself.
+    Documents are dealt to blocks, and words and pairs to as many ranges of their hashes.  A block sends each range its
+    sorted hashes with their counts, and gets back the totals in the same order.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 + size // BLOCK_BYTES)).alias("block")
+    blocks = 1 + size // BLOCK_BYTES
+    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block")
     source = docs.select(block, "doc_id", "text")
 
     def count(rows: pa.Table) -> pa.Table:
         _, line, pairs = text_units(rows.column("text").to_pylist())
         units, times = np.unique(np.concatenate([line[1:], pairs]), return_counts=True)  # an edge for each text
-        return pa.table({"block": pa.array(np.full(len(units), rows.column("block")[0].as_py())), "unit": units.view(np.int64), "n": times})
-
-    own = source.groupBy("block").applyInArrow(count, "block long, unit long, n long")
-    # A unit has a row for each block that holds it.
-    totals = own.withColumn("total", F.sum("n").over(Window.partitionBy("unit"))).where("total > n").select("block", "unit", "total")
+        part = ((units >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        first = np.diff(part, prepend=-1).nonzero()[0]
+        steps = [planes(np.diff(u, prepend=np.uint64(0))) for u in np.split(units, first[1:])]
+        counts = [planes(t) for t in np.split(times, first[1:])]
+        return pa.table({"block": np.full(len(first), rows.column("block")[0].as_py()), "part": part[first], "units": pa.array(steps, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+    def add(rows: pa.Table) -> pa.Table:
+        units = [np.cumsum(from_planes(u, np.uint64)) for u in rows.column("units").to_pylist()]
+        _, place = np.unique(np.concatenate(units), return_inverse=True)
+        totals = np.zeros(place.max() + 1, np.int64)
+        np.add.at(totals, place, np.concatenate([from_planes(c) for c in rows.column("counts").to_pylist()]))
+        ends = np.cumsum([len(u) for u in units])
+        return rows.select(["block", "part"]).append_column("counts", pa.array([planes(t) for t in np.split(totals[place], ends[:-1])], pa.binary()))
+
+    own = source.groupBy("block").applyInArrow(count, "block long, part long, units binary, counts binary")
+    totals = own.groupBy("part").applyInArrow(add, "block long, part long, counts binary")
 
     def look_up(known: pa.Table, rows: pa.Table) -> pa.Table:
         sizes, line, pairs = text_units(rows.column("text").to_pylist())
-        units, place, times = np.unique(np.concatenate([line[1:], pairs]), return_inverse=True, return_counts=True)
-        times[np.searchsorted(units, known.column("unit").to_numpy().view(np.uint64))] = known.column("total").to_numpy()
+        _, place = np.unique(np.concatenate([line[1:], pairs]), return_inverse=True)
+        times = np.concatenate([from_planes(c) for c in known.sort_by("part").column("counts").to_pylist()])
         words, pairs = np.split(times[place], 2)
         cells = context_cells(line, np.r_[words[-1], words], pairs)  # the first edge is like the last
         offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
