@@ -119,7 +119,7 @@ def from_planes(data: bytes, kind: type = np.int64) -> np.ndarray:
 def read_contexts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``cells`` (see ``context_cells``) of every document, counted over all documents.
 
-    Documents are dealt to blocks, and words and pairs to as many ranges of their hashes.  A block sends each range its
+    Documents are dealt to blocks, and words and pairs each to as many ranges of their hashes.  A block sends each range its
     sorted hashes with their counts, and gets back the totals in the same order.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -128,13 +128,16 @@ def read_contexts(docs: DataFrame) -> DataFrame:
     source = docs.select(block, "doc_id", "text")
 
     def count(rows: pa.Table) -> pa.Table:
+        parts, steps, counts = [], [], []
         _, line, pairs = text_units(rows.column("text").to_pylist())
-        units, times = np.unique(np.concatenate([line[1:], pairs]), return_counts=True)  # an edge for each text
-        part = ((units >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
-        first = np.diff(part, prepend=-1).nonzero()[0]
-        steps = [planes(np.diff(u, prepend=np.uint64(0))) for u in np.split(units, first[1:])]
-        counts = [planes(t) for t in np.split(times, first[1:])]
-        return pa.table({"block": np.full(len(first), rows.column("block")[0].as_py()), "part": part[first], "units": pa.array(steps, pa.binary()), "counts": pa.array(counts, pa.binary())})
+        for start, hashes in ((0, line[1:]), (blocks, pairs)):  # an edge for each text
+            units, times = np.unique(hashes, return_counts=True)
+            part = start + ((units >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+            first = np.diff(part, prepend=-1).nonzero()[0]
+            parts += part[first].tolist()
+            steps += [planes(np.diff(u, prepend=np.uint64(0))) for u in np.split(units, first[1:])]
+            counts += [planes(t) for t in np.split(times, first[1:])]
+        return pa.table({"block": np.full(len(parts), rows.column("block")[0].as_py()), "part": parts, "units": pa.array(steps, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
     def add(rows: pa.Table) -> pa.Table:
         units = [np.cumsum(from_planes(u, np.uint64)) for u in rows.column("units").to_pylist()]
@@ -149,9 +152,12 @@ def read_contexts(docs: DataFrame) -> DataFrame:
 
     def look_up(known: pa.Table, rows: pa.Table) -> pa.Table:
         sizes, line, pairs = text_units(rows.column("text").to_pylist())
-        _, place = np.unique(np.concatenate([line[1:], pairs]), return_inverse=True)
-        times = np.concatenate([from_planes(c) for c in known.sort_by("part").column("counts").to_pylist()])
-        words, pairs = np.split(times[place], 2)
+        known, times = known.sort_by("part"), []
+        words_end = int((known.column("part").to_numpy() < blocks).sum())
+        for counts, hashes in ((known.slice(0, words_end), line[1:]), (known.slice(words_end), pairs)):
+            totals = np.concatenate([from_planes(c) for c in counts.column("counts").to_pylist()])
+            times.append(totals[np.unique(hashes, return_inverse=True)[1]])
+        words, pairs = times
         cells = context_cells(line, np.r_[words[-1], words], pairs)  # the first edge is like the last
         offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
         return pa.table({"doc_id": rows.column("doc_id"), "cells": pa.ListArray.from_arrays(offsets, pa.array(cells))})
