@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from hashlake.plans import fx, hashprice, hashrate, history, loads, market, miners, models, ranks, refresh, responses, statements, steps, stored
+from hashlake.plans import fx, hashprice, hashrate, history, loads, market, miners, models, ranks, refresh, responses, statement_repairs, statements, steps, stored
 from hashlake.session import build_session
 from hashlake.sinks.warehouse import Warehouse
-from hashlake.streaming import jobs as streams
+from hashlake.streaming import difficulty, jobs as streams
 
 JOBS = {
     "network_metrics": models.network_metrics,
@@ -70,6 +70,11 @@ JOBS = {
     "miner_btc_sales": miners.miner_btc_sales,
     "load_operating_metrics": miners.load_operating_metrics,
     "miner_comparison": miners.miner_comparison,
+    "consensus_minute_price": market.consensus_minute_price,
+    "fundamentals_as_known": history.fundamentals_as_known,
+    "statement_identity_checks": statement_repairs.statement_identity_checks,
+    "repair_statement_keys": statement_repairs.repair_statement_keys,
+    "stream_difficulty_refresh": difficulty.stream_difficulty_refresh,
     "fx_latest_rates": fx.fx_latest_rates,
     "fx_monthly_average": fx.fx_monthly_average,
     "fx_usd_per_unit": fx.fx_usd_per_unit,

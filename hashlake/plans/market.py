@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashlake.constants import DEFAULT_AS_OF, MAIN_FEED, SOURCE_BTC
-from hashlake.functions.finance import calendar_reward, hashprice, reward_on
-from hashlake.functions.time import instant_of_epoch
+from hashlake.functions.finance import calendar_reward, hashprice, reward_on, safe_divide
+from hashlake.functions.time import epoch_to_long, instant_of_epoch
 from hashlake.operators.bars import daily_bars, first_last_bars, hourly_bars, main_feed, with_bar_time
 from hashlake.plans.models import CALENDAR_REWARD_SQL, HASHRATE_DAILY_SQL, hashrate_daily
 from hashlake.sinks.tables import write_split
@@ -72,6 +72,29 @@ def hashprice_by_market(spark: SparkSession, data_dir: str, as_of: _dt.date = DE
     )
 
 
+def consensus_minute_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price for each minute: the median of all feeds' last closes in it, with their spread in basis points.
+
+    Each feed counts once for a minute, however many rows it has there, so repeated rows change nothing.  The median is
+    taken over feeds, not rows, which bounds what a minute gathers.
+    """
+    second = F.col("second")
+    bars = _bars(spark, data_dir).select("market", epoch_to_long("Timestamp").alias("second"), F.col("Close").alias("close"))
+    bars = bars.where("second IS NOT NULL AND close IS NOT NULL").withColumn("minute", second - F.pmod(second, F.lit(60)))
+    last = F.max(F.struct("second", "close"))["close"].alias("close")
+    closes = bars.groupBy("minute", "market").agg(last)
+    minutes = closes.groupBy("minute").agg(
+        F.count(F.lit(1)).alias("feeds"),
+        F.median("close").alias("price"),
+        (F.max("close") - F.min("close")).alias("spread"),
+        F.max(F.when(F.col("market") == MAIN_FEED, F.col("close"))).alias("main_close"),
+    )
+    return minutes.select(
+        instant_of_epoch("minute").alias("minute"), "feeds", "price",
+        (safe_divide("spread", "price") * 10000).alias("spread_bps"), "main_close",
+    )
+
+
 # --- data quality -----------------------------------------------------------
 def minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day: rows, distinct minutes, repeated stamps, missing
@@ -335,3 +358,16 @@ priced AS (
 )
 SELECT *, ((close * block_reward * 144) / nullif(avg_hashrate, 0)) * 1e15 AS hashprice FROM priced
 """
+
+CONSENSUS_MINUTE_PRICE_SQL = """
+WITH bars AS (
+  SELECT market, TRY_CAST(round("Timestamp") AS BIGINT) AS second, "Close" AS close FROM minute_bars WHERE "Close" IS NOT NULL
+),
+closes AS (
+  SELECT CAST(floor(second / 60.0) AS BIGINT) AS minute, market, arg_max(close, (second, close)) AS close
+  FROM bars WHERE second IS NOT NULL GROUP BY ALL
+)
+SELECT make_timestamp(minute * 60000000), count(*), median(close),
+       (max(close) - min(close)) / nullif(median(close), 0) * 10000, max(close) FILTER (WHERE market = 'BTCUSD')
+FROM closes GROUP BY minute
+"""
