@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_own_columns(rows: DataFrame, step: Callable[[DataFrame], DataFrame], used: Sequence[str] = ()) -> DataFrame:
+    """``step(rows)``, where columns of ``rows`` that start with an underscore have other names meanwhile.
+
+    Steps name their working columns that way; so neither takes the other's.  Columns that the step ``used`` keep their
+    names.
+    """
+    own = {c: f"set_aside_{i}" for i, c in enumerate(rows.columns) if c.startswith("_") and c not in used}
+    return step(rows.withColumnsRenamed(own)).withColumnsRenamed({name: c for c, name in own.items()}) if own else step(rows)
+
+
 # Places in the bitmap of keys that every executor gets: at most 2 MB, whatever the number of keys.
 KEY_PLACES = 1 << 24
 

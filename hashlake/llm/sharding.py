@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashlake.llm.common import table, with_positions
+from hashlake.llm.common import table, with_own_columns, with_positions
 
 
 def interleave_shards(rows: DataFrame, key: str, stratum: str, shards: int, seed: int = 17) -> DataFrame:
@@ -16,8 +16,12 @@ def interleave_shards(rows: DataFrame, key: str, stratum: str, shards: int, seed
     whole table.  Shard counts differ by one row at most.
 
     A null stratum is a stratum of its own.  Repeated rows and null keys each keep a place of their own.  An empty
-    table gives an empty result.
+    table gives an empty result.  Columns named ``shard`` and ``slot`` are replaced; all others stay.
     """
+    return with_own_columns(rows, lambda own: _interleaved(own, key, stratum, shards, seed), [key, stratum])
+
+
+def _interleaved(rows: DataFrame, key: str, stratum: str, shards: int, seed: int) -> DataFrame:
     mixed = F.xxhash64(F.lit(seed), F.col(key))
     ranked = with_positions(rows.withColumn("_mix", mixed), [F.col(stratum), F.col("_mix"), F.col(key)], "_rank", "shard-ranks")
     sizes = ranked.groupBy(F.col(stratum).alias("_stratum")).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_size"))
