@@ -9,11 +9,13 @@ import time
 import zlib
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hashlake.llm import vectors
 from hashlake.llm.common import mark_keys, without_keys
 from hashlake.llm.decontamination import find_leaks
 from hashlake.llm.licenses import scan_licenses
@@ -25,6 +27,7 @@ from hashlake.llm.shingle_join import Marks, linked_sets, near_documents
 from hashlake.llm.tool_calls import argument_faults, link_tool_calls
 from hashlake.llm.toxicity import fit_lexicon, segments, toxicity_of
 from hashlake.llm.vectors import near_duplicates
+from hashlake.session import checkpoint_root
 
 ODD = ["", None, "a", "a b", "the  same\twords", "THE same words", "\x00 é́ \U0001f600", "long " * 30_000]
 
@@ -122,6 +125,18 @@ def test_vector_links_match_brute_force(spark):
     assert [got[240 + i].n_links for i in range(8)] == [0] * 6 + [1, 1]
 
 
+def test_vector_join_stores_each_vector_once_however_many_cells_it_reaches(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 300)
+    v = np.random.default_rng(5).normal(size=(4000, 64))
+    v[2000:] = v[:2000] + 0.01 * v[2000:]
+    folder = Path(checkpoint_root(spark).removeprefix("file:"), "hashlake")
+    files = lambda: {f: f.stat().st_size for f in folder.rglob("*.parquet")}
+    before = files()
+    found = near_duplicates(spark.createDataFrame([*enumerate(v.tolist())], "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 1, i % 2000) for i in range(4000)}
+    assert sum(size for f, size in files().items() if f not in before) < 1.5 * v.nbytes
+
+
 def test_classifiers_on_held_out_documents(labelled):
     docs, labels = labelled
     for scores, label in ((quality_of(docs, labels), "quality"), (toxicity_of(docs, labels), "toxic")):
