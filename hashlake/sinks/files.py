@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -21,13 +22,22 @@ def land_ndjson(records: DataFrame, root: str, partition_cols: Sequence[str], re
     overwrite); other dates and keys stay as they were.  A folder whose
     payload is an empty array receives an empty line and so reads as no
     records.
+
+    Time goes into creating files rather than into bytes, so the folders are
+    dealt to many small tasks; adaptive execution, which joins small
+    partitions, leaves a given number alone.  Neighbouring folders share a
+    task, which creates the folders above them once.
+
+    Landings that run side by side need an existing ``root`` or one each.
     """
     cols = list(partition_cols)
-    (
-        records.repartition(*cols)
-        .select(*cols, record_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .text(root)
-    )
+    spark = records.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 16 * spark.sparkContext.defaultParallelism)
+    writer = records.repartitionByRange(tasks, *cols).select(*cols, record_col).write.partitionBy(*cols)
+    try:
+        # A new root has nothing to replace, so no folder has to be moved into place by itself.
+        writer.mode("errorifexists").text(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)

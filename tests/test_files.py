@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hashlake import schemas
 from hashlake.plans import loads
-from hashlake.sinks.files import write_csv
+from hashlake.sinks.files import land_ndjson, write_csv
 from hashlake.sinks.warehouse import Warehouse
 from hashlake.sources.files import read_csv, read_ndjson_snapshot
 
@@ -52,6 +52,27 @@ def test_malformed_ndjson_line_fails(spark, tmp_path):
         df.collect()
 
 
+def test_landing_deals_small_folders_to_many_tasks(spark, tmp_path):
+    # Made-up records: 64 folders of two short lines, far less than one task's share of bytes.
+    def records(keys, value):
+        return spark.range(2 * keys).select(
+            F.lit(dt.date(2024, 1, 2)).alias("fetch_date"), F.expr(f"'k' || id % {keys}").alias("key"),
+            F.to_json(F.struct(F.lit(value).alias("v"))).alias("record"),
+        )
+
+    root = tmp_path / "landing"
+    land_ndjson(records(64, 1), str(root), ["fetch_date", "key"])
+    files = list(root.glob("fetch_date=2024-01-02/key=*/part-*"))
+    assert len(files) == 64
+    assert len({f.name.split("-")[1] for f in files}) >= 8  # the number of the task that wrote the file
+
+    land_ndjson(records(3, 2), str(root), ["fetch_date", "key"])
+    again = {f.parent.name: f.read_text() for f in root.glob("fetch_date=2024-01-02/key=*/part-*")}
+    assert len(again) == len(list(root.glob("fetch_date=*/key=*/part-*"))) == 64
+    assert {k for k, text in again.items() if text == '{"v":2}\n' * 2} == {"key=k0", "key=k1", "key=k2"}
+    assert sum(text == '{"v":1}\n' * 2 for text in again.values()) == 61
+
+
 def test_csv_round_trip_keeps_large_values(spark, tmp_path):
     df = spark.createDataFrame([(1713484800, 8.0e20), (1713571200, None)], schemas.HASHRATE)
     write_csv(df, str(tmp_path / "h"))
